@@ -9,21 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 SECONDS_PER_DAY = 86_400
 
 
+def epoch() -> Column:
+    """1970-01-01 00:00 as a timestamp_ntz literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00 to ``ts``."""
-    return F.timestamp_diff("SECOND", EPOCH, _c(ts))
+    return F.timestamp_diff("SECOND", epoch(), _c(ts))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, EPOCH)
+    return F.timestamp_add("SECOND", seconds, epoch())
 
 
 def add_seconds(ts: Column | str, seconds: Column | int) -> Column:
