@@ -23,7 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("fleetcast-tests", master="local[4]", shuffle_partitions=4)
+    session = build_session("fleetcast-tests", master="local[4]", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetcast-test-ckpt-"))
