@@ -12,6 +12,7 @@ from fleetcast.operators import series
 from fleetcast.plans.series import prepared_series
 from fleetcast.session import new_work_dir
 from fleetcast.sources.registry import read_registry
+from fleetcast.plans.series import prepared_cte
 
 DEFAULT_FORECAST_PAIRS = (("vm", "cpu"),)
 REFERENCE_CPU_CAPACITY = 4 * 3.1  # 4 vCPU at 3.1 GHz per core, the reference instance spec
@@ -111,3 +112,82 @@ def run_fleet_forecast(spark: SparkSession, data_dir: str, out_dir: str, pairs=D
 def fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast job for the default pair (vm cpu) into a fresh work folder."""
     return run_fleet_forecast(spark, data_dir, new_work_dir(spark, "fleet_forecast"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above.
+# ---------------------------------------------------------------------------------------------
+
+
+ACTIVE_ALGORITHMS_SQL = """SELECT row_seq, PVDR_ID AS pvdr_id,
+       CASE WHEN contains(PVDR_ID, 'openstack') THEN 'vm' ELSE 'pod' END AS provider, ALGORITHM_NM AS algorithm_nm
+FROM algorithm_registry WHERE USG_AT = 'Y' AND PVDR_ID IS NOT NULL"""
+
+REGISTRY_MODEL_RESOLUTION_SQL = f"""WITH a AS ({ACTIVE_ALGORITHMS_SQL}),
+latest AS (SELECT provider, arg_max(algorithm_nm, row_seq) AS registered FROM a GROUP BY provider),
+p AS (SELECT * FROM (VALUES ('vm'), ('pod')) t(provider)),
+r AS (SELECT p.provider, CASE WHEN (SELECT count(*) FROM latest) = 2 THEN l.registered ELSE 'Prophet' END AS algorithm_nm
+      FROM p LEFT JOIN latest l USING (provider))
+SELECT provider, algorithm_nm,
+       CASE WHEN algorithm_nm IN ('Prophet', 'Autoreg', 'Auto arima') THEN algorithm_nm ELSE 'Prophet' END AS model FROM r"""
+
+
+def _autoreg_fit_sql(source: str) -> str:
+    return f"""lagged AS (SELECT provider, metric, host_id, "timestamp", value AS y,
+          lag(value) OVER (PARTITION BY provider, metric, host_id ORDER BY "timestamp") AS x FROM {source}),
+fit0 AS (SELECT provider, metric, host_id, count(y) AS n, max("timestamp") AS last_ts, arg_max(y, "timestamp") AS y_last,
+          regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy, regr_syy(y, x) AS syy, regr_avgx(y, x) AS xbar,
+          regr_avgy(y, x) AS ybar, sum((y - x) * (y - x)) AS rss_walk FROM lagged GROUP BY provider, metric, host_id),
+fit AS (SELECT *, CASE WHEN sxx <> 0 THEN sxy / sxx END AS phi,
+          ybar - (CASE WHEN sxx <> 0 THEN sxy / sxx END) * xbar AS c,
+          CASE WHEN n >= 4 THEN sqrt(greatest(CASE WHEN sxx = 0 THEN rss_walk ELSE syy - sxy * sxy / sxx END, 0) / (n - 3)) END AS sigma
+        FROM fit0)"""
+
+
+def _autoreg_rows_sql(horizon: int = 288) -> str:
+    return f"""steps AS (SELECT fit.*, h FROM fit, range(1, {horizon + 1}) t(h)),
+pts AS (SELECT *, CASE WHEN phi IS NULL THEN y_last WHEN phi = 1 THEN y_last + c * h
+                  ELSE c * (1 - pow(phi, h)) / (1 - phi) + pow(phi, h) * y_last END AS pv,
+        1.2816 * sigma * sqrt(CASE WHEN phi IS NULL OR abs(phi) = 1 THEN h ELSE (1 - pow(phi, 2 * h)) / (1 - phi * phi) END) AS half
+        FROM steps),
+fc AS (SELECT provider, metric, host_id, last_ts + to_seconds(h * 300) AS "timestamp",
+       CASE WHEN n < 4 THEN y_last ELSE pv END AS predict_value,
+       CASE WHEN n < 4 THEN y_last ELSE pv - half END AS predict_min,
+       CASE WHEN n < 4 THEN y_last ELSE pv + half END AS predict_max,
+       CASE WHEN n < 4 THEN 'Naive' ELSE 'Autoreg' END AS model, h FROM pts)"""
+
+
+AUTOREG_FORECAST_SQL = (f"WITH {prepared_cte()}, {_autoreg_fit_sql('prepared')}, {_autoreg_rows_sql()} "
+                        "SELECT provider, metric, host_id, \"timestamp\", predict_value, predict_min, predict_max, model FROM fc")
+
+NAIVE_GROUPED_FORECAST_SQL = f"""WITH {prepared_cte()},
+l AS (SELECT provider, metric, host_id, max("timestamp") AS last_ts, arg_max(value, "timestamp") AS v FROM prepared GROUP BY ALL)
+SELECT provider, metric, host_id, last_ts + to_seconds(h * 300) AS "timestamp", v AS predict_value, v AS predict_min,
+       v AS predict_max, 'Naive' AS model FROM l, range(1, 289) t(h)"""
+
+FORECAST_PEAK_SQL = f"""WITH {prepared_cte()}, {_autoreg_fit_sql('prepared')}, {_autoreg_rows_sql()}
+SELECT provider, metric, host_id, max(predict_value) AS peak,
+       min("timestamp") FILTER (WHERE predict_value = (SELECT max(f2.predict_value) FROM fc f2 WHERE f2.provider = fc.provider
+                                AND f2.metric = fc.metric AND f2.host_id = fc.host_id)) AS peak_time,
+       max(predict_max) AS peak_upper, any_value(model) AS model
+FROM fc GROUP BY provider, metric, host_id"""
+
+HOST_CPU_NEXT_DAY_SQL = f"""WITH {prepared_cte([("vm", "cpu")])}, {_autoreg_fit_sql('prepared')}, {_autoreg_rows_sql()}
+SELECT fit.host_id, fit.n AS n_points, fit.phi, fit.c, max(fc.predict_value) AS peak, max(fc.predict_value) / 100 * 12.4 AS recommended
+FROM fit JOIN fc USING (provider, metric, host_id) WHERE fit.n >= 4 GROUP BY fit.host_id, fit.n, fit.phi, fit.c"""
+
+FORECAST_BACKTEST_SQL = f"""WITH {prepared_cte()},
+sp AS (SELECT *, row_number() OVER (PARTITION BY provider, metric, host_id ORDER BY "timestamp" DESC) AS back FROM prepared),
+train AS (SELECT provider, metric, host_id, "timestamp", value FROM sp WHERE back > 288),
+actual AS (SELECT provider, metric, host_id, "timestamp", value AS actual FROM sp WHERE back <= 288),
+{_autoreg_fit_sql('train')}, {_autoreg_rows_sql()},
+ar AS (SELECT fc.*, a.actual FROM fc JOIN actual a USING (provider, metric, host_id, "timestamp") WHERE model = 'Autoreg'),
+nv AS (SELECT a.provider, a.metric, a.host_id, f.y_last AS predict_value, f.y_last AS predict_min, f.y_last AS predict_max, a.actual
+       FROM fit f JOIN actual a USING (provider, metric, host_id) WHERE f.n >= 4),
+scored AS (SELECT 'Autoreg' AS model, provider, metric, host_id, predict_value, predict_min, predict_max, actual FROM ar
+           UNION ALL SELECT 'Naive', provider, metric, host_id, predict_value, predict_min, predict_max, actual FROM nv)
+SELECT provider, metric, host_id, model, count(*) AS n_eval, avg(abs(predict_value - actual)) AS mae,
+       sqrt(avg((predict_value - actual) * (predict_value - actual))) AS rmse,
+       avg(CASE WHEN actual <> 0 THEN abs(predict_value - actual) / abs(actual) * 100 END) AS mape,
+       avg(CASE WHEN actual >= predict_min AND actual <= predict_max THEN 1.0 ELSE 0.0 END) AS coverage
+FROM scored GROUP BY provider, metric, host_id, model"""

@@ -101,3 +101,114 @@ def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of observed-peak recommendations against capacity by resource and vCPU size."""
     return cap.capacity_rollup(rightsize_observed_peak(spark, data_dir), read_instance_spec(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above.
+# ---------------------------------------------------------------------------------------------
+
+def _nn(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+_VALUES = "cpu_util_percent, mem_util_percent, mem_gps, mkpi, net_in, net_out, disk_io_percent"
+CLEAN_TRACE_CTE = f"""r AS (SELECT seq, machine_id, time_stamp, {_nn('cpu_util_percent')}, {_nn('mem_util_percent')}, {_nn('mem_gps')}, mkpi,
+       {_nn('net_in')}, {_nn('net_out')}, {_nn('disk_io_percent')} FROM machine_usage),
+clean AS (SELECT min(seq) AS seq, machine_id, TIMESTAMP '2026-09-01 00:00:00' + to_seconds(time_stamp) AS ts, time_stamp, {_VALUES}
+       FROM r GROUP BY machine_id, time_stamp, {_VALUES})"""
+
+TRACE_INGEST_SQL = f"WITH {CLEAN_TRACE_CTE} SELECT * FROM clean"
+
+LATE_SAMPLES_SQL = """WITH m AS (SELECT seq, machine_id, time_stamp,
+       max(time_stamp) OVER (PARTITION BY machine_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+       FROM machine_usage)
+SELECT seq, machine_id, time_stamp, prev - time_stamp AS lateness_s FROM m WHERE prev > time_stamp"""
+
+TAIL_CTE = f"""{CLEAN_TRACE_CTE},
+tail AS (SELECT * EXCLUDE (back), n_all - back AS pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY time_stamp DESC, seq DESC) AS back,
+           least(count(*) OVER (PARTITION BY machine_id), {tr.TAIL_ROWS}) AS n_all FROM clean) WHERE back <= {tr.TAIL_ROWS})"""
+
+TRACE_TAIL_SQL = f"WITH {TAIL_CTE} SELECT seq, machine_id, time_stamp, {_VALUES} FROM tail"
+
+TRACE_TIME_AXIS_SQL = f"""WITH {CLEAN_TRACE_CTE},
+p AS (SELECT seq, machine_id, row_number() OVER (PARTITION BY machine_id ORDER BY time_stamp, seq) - 1 AS pos,
+       count(*) OVER (PARTITION BY machine_id) AS n FROM clean)
+SELECT seq, machine_id, pos, TIMESTAMP '2026-12-01 00:00:00' - to_minutes(n - 1 - pos) AS synthetic_ts FROM p"""
+
+TRACE_NET_MEAN_SQL = f"WITH {CLEAN_TRACE_CTE} SELECT seq, machine_id, coalesce((net_in + net_out) / 2, net_in, net_out) AS net FROM clean"
+
+
+def _fill(c: str) -> str:
+    w_prev = "OVER (PARTITION BY machine_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    w_next = "OVER (PARTITION BY machine_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    pp = f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) {w_prev}"
+    pv = f"last_value({c} IGNORE NULLS) {w_prev}"
+    np_ = f"first_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) {w_next}"
+    nv = f"first_value({c} IGNORE NULLS) {w_next}"
+    return (f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN {pp} IS NULL THEN NULL WHEN {np_} IS NULL THEN {pv} "
+            f"ELSE {pv} + ({nv} - {pv}) * (pos - {pp}) / ({np_} - {pp}) END AS {c}")
+
+
+FILLED_CTE = f"""{TAIL_CTE},
+filled AS (SELECT seq, machine_id, pos, {_fill('cpu_util_percent')}, {_fill('mem_util_percent')}, {_fill('net_in')}, {_fill('net_out')} FROM tail)"""
+
+TRACE_INTERPOLATION_SQL = f"WITH {FILLED_CTE} SELECT * FROM filled"
+
+METRIC_SERIES_CTE = f"""{FILLED_CTE},
+ms AS (SELECT machine_id, 'cpu' AS metric, pos, seq, cpu_util_percent AS value FROM filled
+       UNION ALL SELECT machine_id, 'mem', pos, seq, mem_util_percent FROM filled
+       UNION ALL SELECT machine_id, 'net', pos, seq, coalesce((net_in + net_out) / 2, net_in, net_out) FROM filled)"""
+
+TRACE_METRIC_SERIES_SQL = f"WITH {METRIC_SERIES_CTE} SELECT * FROM ms"
+
+TRACE_RESAMPLE_1M_SQL = f"""WITH {CLEAN_TRACE_CTE}
+SELECT machine_id, date_trunc('minute', ts) AS minute, avg(cpu_util_percent) AS cpu, avg(mem_util_percent) AS mem,
+       avg(net_in) AS net_in, avg(net_out) AS net_out, count(*) AS n FROM clean GROUP BY ALL"""
+
+TRACE_MACHINE_COVERAGE_SQL = f"""WITH {CLEAN_TRACE_CTE},
+raw AS (SELECT machine_id, count(*) AS n_rows, min(time_stamp) AS first_ts, max(time_stamp) AS last_ts FROM machine_usage GROUP BY ALL),
+cl AS (SELECT machine_id, count(*) AS n_samples, count(*) FILTER (WHERE cpu_util_percent IS NULL) AS n_cpu_missing FROM clean GROUP BY ALL),
+st AS (SELECT DISTINCT machine_id, time_stamp FROM machine_usage),
+g AS (SELECT machine_id, coalesce(max(time_stamp - prev), 0) AS max_gap_s FROM
+      (SELECT *, lag(time_stamp) OVER (PARTITION BY machine_id ORDER BY time_stamp) AS prev FROM st) GROUP BY ALL)
+SELECT raw.machine_id, n_rows, n_samples, first_ts, last_ts, max_gap_s, n_cpu_missing
+FROM raw JOIN cl USING (machine_id) JOIN g USING (machine_id)"""
+
+SPEC_ORPHANS_SQL = """SELECT DISTINCT machine_id, 'no_spec' AS kind FROM machine_usage WHERE machine_id NOT IN (SELECT machine_id FROM instance_spec)
+UNION ALL
+SELECT DISTINCT machine_id, 'no_trace' FROM instance_spec WHERE machine_id NOT IN (SELECT machine_id FROM machine_usage)"""
+
+CAPACITY_CTE = """cap AS (SELECT machine_id, 'cpuRes' AS resource, vcpu * cpuPerf AS capacity FROM instance_spec
+        UNION ALL SELECT machine_id, 'memory', memory FROM instance_spec
+        UNION ALL SELECT machine_id, 'network', network FROM instance_spec)"""
+
+INSTANCE_CAPACITY_SQL = f"WITH {CAPACITY_CTE} SELECT * FROM cap"
+
+OBSERVED_PEAK_CTE = f"""{METRIC_SERIES_CTE}, {CAPACITY_CTE},
+recent AS (SELECT *, max(pos) OVER (PARTITION BY machine_id, metric) AS last_pos FROM ms),
+pk AS (SELECT machine_id, CASE metric WHEN 'cpu' THEN 'cpuRes' WHEN 'mem' THEN 'memory' ELSE 'network' END AS resource,
+       max(value) AS peak_percent FROM recent WHERE pos > last_pos - 288 GROUP BY machine_id, metric HAVING max(value) IS NOT NULL),
+rec AS (SELECT pk.machine_id, pk.resource, cap.capacity, pk.peak_percent, pk.peak_percent / 100 * cap.capacity AS recommended
+        FROM pk LEFT JOIN cap USING (machine_id, resource))"""
+
+RIGHTSIZE_OBSERVED_PEAK_SQL = f"WITH {OBSERVED_PEAK_CTE} SELECT * FROM rec"
+
+CAPACITY_HEADROOM_SQL = f"""WITH {CLEAN_TRACE_CTE}, {CAPACITY_CTE},
+u AS (SELECT machine_id, 'cpuRes' AS resource, cpu_util_percent AS v FROM clean
+      UNION ALL SELECT machine_id, 'memory', mem_util_percent FROM clean
+      UNION ALL SELECT machine_id, 'network', coalesce((net_in + net_out) / 2, net_in, net_out) FROM clean),
+s AS (SELECT machine_id, resource, avg(v) AS mean_percent, max(v) AS max_percent FROM u GROUP BY ALL)
+SELECT s.machine_id, s.resource, cap.capacity, mean_percent, max_percent, max_percent / 100 * cap.capacity AS used_peak,
+       cap.capacity - max_percent / 100 * cap.capacity AS spare FROM s LEFT JOIN cap USING (machine_id, resource)"""
+
+FLEET_CAPACITY_ROLLUP_SQL = f"""WITH {OBSERVED_PEAK_CTE},
+x AS (SELECT rec.*, s.vcpu FROM rec LEFT JOIN instance_spec s USING (machine_id) WHERE rec.capacity IS NOT NULL),
+lv AS (SELECT 'size' AS level, resource, vcpu, count(*) AS n_machines, sum(capacity) AS total_capacity,
+              sum(recommended) AS total_recommended FROM x GROUP BY resource, vcpu
+       UNION ALL SELECT 'total', resource, CAST(NULL AS INT), count(*), sum(capacity), sum(recommended) FROM x GROUP BY resource)
+SELECT *, CASE WHEN total_capacity <> 0 THEN total_recommended / total_capacity END AS ratio FROM lv"""
+
+STREAMING_TRACE_PEAK_SQL = f"""WITH {CLEAN_TRACE_CTE.split('clean AS')[0].rstrip().rstrip(',')}
+SELECT machine_id, max(cpu_util_percent) AS max_cpu, max(mem_util_percent) AS max_mem, max(net_in) AS max_net_in,
+       max(net_out) AS max_net_out, max(time_stamp) AS last_time_stamp, count(*) AS n_rows FROM r GROUP BY machine_id"""

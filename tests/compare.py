@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 import numpy as np
 import pandas as pd
 
@@ -13,6 +15,9 @@ def _normalise(series: pd.Series) -> pd.Series:
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         return s.astype("datetime64[us]")
     if series.dtype == object:
+        present = series.dropna()
+        if len(present) and all(isinstance(v, (_dt.date, _dt.datetime)) for v in present):
+            return pd.to_datetime(series).astype("datetime64[us]")
         def fix(v):
             if isinstance(v, (list, tuple, np.ndarray)):
                 return tuple(fix(x) for x in v)
@@ -40,6 +45,8 @@ def _sortable(df: pd.DataFrame, cols) -> pd.DataFrame:
         s = df[c]
         if s.dtype == object:
             keys[c] = s.map(lambda v: "\x00" if v is None else repr(v) if isinstance(v, tuple) else str(v))
+        elif pd.api.types.is_datetime64_any_dtype(s):
+            keys[c] = s.astype("int64").where(s.notna(), np.iinfo("int64").min)
         elif pd.api.types.is_float_dtype(s):
             keys[c] = s.round(6).fillna(-1e300)
         else:
