@@ -49,7 +49,11 @@ def _with_next_bucket(resampled: DataFrame, step_seconds: int) -> DataFrame:
     and the value found there."""
     w = Window.partitionBy(*KEY).orderBy("bucket")
     nxt = F.lead("bucket").over(w)
-    return resampled.select(
+    # The grid expands each series many times over, so adaptive execution must not merge these
+    # partitions by the (small) size of the bucket rows: an explicit count keeps the later
+    # per-series stages parallel. The window needs this exchange anyway.
+    parts = int(resampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return resampled.repartition(parts, *KEY).select(
         *KEY, "bucket", "value",
         F.coalesce(steps_between(F.col("bucket"), nxt, step_seconds), F.lit(1)).alias("_gap"),
         F.lead("value").over(w).alias("_next_value"))
