@@ -89,10 +89,11 @@ def forecast_with_models(prepared: DataFrame, models: DataFrame, horizon: int =
 
 
 def run_fleet_forecast(spark: SparkSession, data_dir: str, out_dir: str, pairs=DEFAULT_FORECAST_PAIRS,
-                       horizon: int = fc.HORIZON) -> DataFrame:
+                       horizon: int = fc.HORIZON, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Daily forecast job: resolve models, forecast every host of ``pairs``, overwrite their partitions.
 
-    Returns the stored forecast rows of the pairs that ran.
+    ``fmt`` and ``options`` name any installed Spark data source (Parquet by default; a search
+    index connector works the same way). Returns the stored forecast rows of the pairs that ran.
     """
     chosen = select_pairs(pairs)
     models = reg.resolve_models(read_registry(spark, data_dir))
@@ -100,9 +101,9 @@ def run_fleet_forecast(spark: SparkSession, data_dir: str, out_dir: str, pairs=D
     result = forecast_with_models(prepared, models, horizon)
     path = f"{out_dir}/forecast"
     (result.sortWithinPartitions("provider", "metric")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("provider", "metric").parquet(path))
-    stored = spark.read.parquet(path)
+     .write.format(fmt).options(**(options or {})).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("provider", "metric").save(path))
+    stored = spark.read.format(fmt).options(**(options or {})).load(path)
     wanted = F.lit(False)
     for p in chosen:
         wanted = wanted | ((F.col("provider") == p.provider) & (F.col("metric") == p.metric))
