@@ -15,7 +15,7 @@ from fleetcast.sources.registry import read_registry
 from fleetcast.plans.series import prepared_cte
 
 DEFAULT_FORECAST_PAIRS = (("vm", "cpu"),)
-REFERENCE_CPU_CAPACITY = 4 * 3.1  # 4 vCPU at 3.1 GHz per core, the reference instance spec
+DEFAULT_CPU_CAPACITY = 4 * 3.1  # 4 vCPU at 3.1 GHz per core, the standard instance spec
 
 
 def active_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def per_host_model_selection(spark: SparkSession, data_dir: str, horizon: int =
 
 
 def host_cpu_next_day(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON,
-                      capacity: float = REFERENCE_CPU_CAPACITY) -> DataFrame:
+                      capacity: float = DEFAULT_CPU_CAPACITY) -> DataFrame:
     """Next-day CPU need of every VM host from a first-order autoregression."""
     prepared = prepared_series(spark, data_dir, pairs=[("vm", "cpu")])
     fit = fc.autoreg_fit(prepared).where(F.col("n") >= fc.MIN_AUTOREG_POINTS)
