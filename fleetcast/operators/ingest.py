@@ -28,11 +28,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def canonical_series(tables: dict[str, DataFrame], pairs=None) -> DataFrame:
     """Long form of the metric files, one row per input row and pair, without cleaning.
 
+    Without ``pairs``, every pair whose file is among ``tables`` is projected.
+
     A file holding two pairs is scanned once and each row is expanded into two, so that the
     scan (and its column pruning) is shared.
     """
     by_table: dict[str, list] = {}
-    for pair in select_pairs(pairs):
+    chosen = select_pairs(pairs) if pairs is not None else [p for p in METRIC_CATALOG if p.table in tables]
+    for pair in chosen:
         by_table.setdefault(pair.table, []).append(pair)
     frames = []
     for table, table_pairs in by_table.items():
