@@ -27,6 +27,17 @@ def parse_number(cell: Column | str) -> Column:
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
+def parse_trimmed(text: Column | str) -> Column:
+    """Like ``parse_number`` for text that is already trimmed; infinities are not yet removed."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def finite(value: Column | str) -> Column:
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
+
+
 def is_blank(cell: Column | str) -> Column:
     """True for null cells and cells that are empty after trimming."""
     c = F.col(cell) if isinstance(cell, str) else cell

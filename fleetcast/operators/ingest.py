@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.catalog import METRIC_CATALOG, select_pairs
-from fleetcast.functions.cells import is_bad_number, is_blank, parse_number
+from fleetcast.functions.cells import finite, is_bad_number, is_blank, parse_number, parse_trimmed, trimmed
 from fleetcast.sources.metrics import EXPECTED_VALUE_COLUMNS
 
 SERIES_COLUMNS = ["provider", "metric", "host_id", "timestamp", "value"]
@@ -39,8 +39,11 @@ def canonical_series(tables: dict[str, DataFrame], pairs=None) -> DataFrame:
         by_table.setdefault(pair.table, []).append(pair)
     frames = []
     for table, table_pairs in by_table.items():
-        df = tables[table].where(F.col("host_name").isNotNull()).select(
-            "host_name", "datetime", *[parse_number(p.column).alias(f"_v{i}") for i, p in enumerate(table_pairs)])
+        # Trim, parse and range-check in separate projections so each cell is trimmed once.
+        df = (tables[table].where(F.col("host_name").isNotNull())
+              .select("host_name", "datetime", *[trimmed(p.column).alias(f"_t{i}") for i, p in enumerate(table_pairs)])
+              .select("host_name", "datetime", *[parse_trimmed(f"_t{i}").alias(f"_r{i}") for i in range(len(table_pairs))])
+              .select("host_name", "datetime", *[finite(f"_r{i}").alias(f"_v{i}") for i in range(len(table_pairs))]))
         entries = F.array(*[
             F.struct(F.lit(p.provider).alias("provider"), F.lit(p.metric).alias("metric"),
                      F.col(f"_v{i}").alias("value"))
@@ -56,13 +59,15 @@ def canonical_series(tables: dict[str, DataFrame], pairs=None) -> DataFrame:
 def ingest_series(canonical: DataFrame) -> DataFrame:
     """One row per key with the mean of the key's distinct numeric values (null if none).
 
-    Spark plans the single distinct aggregate as a partial aggregation on (key, value) followed
-    by one exchange on the key, so duplicates are collapsed before they are shuffled.
+    The distinct values are gathered as a set per key (built map-side, so raw rows cross the
+    network once, hashed on the key); repeats are rare, so the sets hold one or two values.
+    Adding 0.0 turns -0.0 into 0.0 so that set membership matches SQL's DISTINCT.
     """
-    return (canonical.groupBy(*KEY4)
-            .agg(F.avg_distinct("value").alias("value") if hasattr(F, "avg_distinct")
-                 else F.expr("avg(DISTINCT value)").alias("value"))
-            .select(*SERIES_COLUMNS))
+    values = F.collect_set(F.col("value") + F.lit(0.0))
+    mean = F.when(F.size("_vals") > 0,
+                  F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + x) / F.size("_vals"))
+    return (canonical.groupBy(*KEY4).agg(values.alias("_vals"))
+            .select(*KEY4, mean.alias("value")))
 
 
 def quarantine(tables: dict[str, DataFrame]) -> DataFrame:
