@@ -34,6 +34,8 @@ BLOCK_SHINGLES = 60_000
 #: Bits of the filter that finds the documents whose sets are needed for checking.
 FILTER_BITS = 1 << 27
 _COUNTED_AT_ONCE = 4_000_000
+#: Bits of a set's sketch: the parity of its shingles in each of so many cells.
+SKETCH_BITS = 2048
 
 
 def _sets(column, width: int):
@@ -49,6 +51,19 @@ def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Parity bits of each set. Sketches of two sets differ in no more bits than the sets in shingles."""
+    n, words = len(bounds) - 1, [np.zeros(0, np.int64)]
+    for start in range(0, n, 1000):
+        part = bounds[start:start + 1001]
+        rows = np.repeat(np.arange(len(part) - 1) * SKETCH_BITS, np.diff(part))
+        cells = rows + (values[part[0]:part[-1]] & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+        odd = np.bincount(cells, minlength=(len(part) - 1) * SKETCH_BITS) & 1
+        words.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    ends = np.arange(n + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words)))
+
+
 def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The most frequent shingles with their counts, sorted by shingle, and the mean length of an inverted list."""
 
@@ -118,7 +133,7 @@ def _keys(values: np.ndarray, times: np.ndarray, percent: int, light: int) -> np
 
 
 def _signatures(docs: DataFrame, width: int, percent: int, frequent) -> DataFrame:
-    """(doc_id, n_shingles, node, keys): node is null for an empty set; keys once for the equal sets of a batch."""
+    """(doc_id, n_shingles, node, sketch, keys): node is null for an empty set; keys once for the equal sets of a batch."""
     shingles, counts, list_length = frequent
     shared = docs.sparkSession.sparkContext.broadcast((shingles, counts, _light_boundary(percent, list_length)))
 
@@ -138,11 +153,12 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent) -> DataFram
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, end - first), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
+                    _sketches(values, bounds),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["doc_id", "n_shingles", "node", "keys"])
+                    ["doc_id", "n_shingles", "node", "sketch", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, node long, keys array<long>")
+        sign, "doc_id long, n_shingles long, node long, sketch array<long>, keys array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -265,7 +281,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     pairs = groups.select("sets", F.posexplode("sets").alias("at", "x")).select("x", F.explode(F.filter(
         F.slice("sets", F.col("at") + 2, F.lit(SHORT_LIST)),
         lambda y: F.col("x.n_shingles") * 100 >= y["n_shingles"] * percent)).alias("y"))
-    pairs = space.keep(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "pairs")
+    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    sketches = signed.where("size(keys) > 0").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sketched = pairs.join(sketches.select(F.col("node").alias("a"), F.struct("n", "sketch").alias("x")), "a").join(
+        sketches.select(F.col("node").alias("b"), F.struct("n", "sketch").alias("y")), "b")
+    apart = F.aggregate(F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, k: total + k)
+    # |A xor B| = |A| + |B| - 2 |A and B|, so linked sets differ in at most this share of their sizes' sum.
+    pairs = space.keep(sketched.where(apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"), "pairs")
 
     stars = component_roots(long.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")), space, "clusters")
     crowd = long.select("node", "n_shingles").distinct().join(stars, "node", "left").select(
