@@ -28,7 +28,7 @@ from fleetcast.llm.words import WHITE_SPACE, hash_words, mix, shingle_sets, slic
 #: Shingles whose frequency is broadcast at most (16 bytes each).
 FREQUENT_SHINGLES = 1_000_000
 #: Lists of up to so many sets are expanded into pairs; longer ones are compared in blocks.
-SHORT_LIST = 24
+SHORT_LIST = 64
 #: Shingles in a block of sets (8 bytes each); a longer set is a block of its own.
 BLOCK_SHINGLES = 60_000
 #: Bits of the filter that finds the documents whose sets are needed for checking.
@@ -74,7 +74,7 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, floa
             nonlocal held, size, postings, lists
             found, times = np.unique(np.concatenate(held), return_counts=True)
             postings, lists = postings + size, lists + len(found)
-            held, size, often = [], 0, times >= 4
+            held, size, often = [], 0, times >= 2
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], names)
 
         names = ["shingle", "times"]
@@ -93,7 +93,7 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, floa
     space = Workspace(docs.sparkSession, "shingle-counts")
     counts = space.keep(counts, "counts")
     totals = {r["kind"]: abs(r["times"]) for r in counts.where("shingle is null").collect()}
-    counts, least, held = counts.where("shingle is not null"), 16, 0
+    counts, least, held = counts.where("shingle is not null"), 4, 0
     levels = counts.where(F.col("times") >= least).groupBy(F.floor(F.log2("times")).alias("level")).count().collect()
     for level, n in sorted(levels, reverse=True):
         held += n
