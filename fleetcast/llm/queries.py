@@ -7,11 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.llm.contamination import contamination
+from fleetcast.llm.language import learn_languages, predict_language, read_pieces
+from fleetcast.llm.line_templates import drop_recurring_lines
 from fleetcast.llm.mixing import mix_amounts
 from fleetcast.llm.near_duplicates import near_duplicate_groups
 from fleetcast.llm.personal_data import personal_data
+from fleetcast.llm.shards import balanced_shards
 from fleetcast.llm.storage import Workspace, documents
 from fleetcast.llm.token_blocks import read_token_blocks, write_token_blocks
+from fleetcast.llm.toxicity import learn_toxicity, score_toxicity
+from fleetcast.llm.winnowing import edit_likeness
 
 #: The end-of-document id of the token files.
 END_ID = 2
@@ -38,3 +44,55 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data(documents(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, equal texts together where the counts allow it."""
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, data_dir).select(
+        F.col("doc_id").alias("id"), F.xxhash64("text", F.octet_length(text)).alias("group"),
+        (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return balanced_shards(rows, 24).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def recurring_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    return drop_recurring_lines(documents(spark, data_dir)).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, of an edited version of each, and their likeness."""
+    return edit_likeness(documents(spark, data_dir))
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages of ten words or more in all documents."""
+    return contamination(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+
+
+def language_model(docs: DataFrame, vocabulary_path: str | None = None):
+    """Languages learned from the documents that ``document_languages`` does not hold out."""
+    pieces = read_pieces(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return learn_languages(docs.where(~_fold(4, 2)), pieces)
+
+
+def _fold(parts: int, part: int):
+    """Whether a document belongs to one of ``parts`` folds by its id; a null id belongs to none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """The language of all documents; a quarter of them is held out of the learning."""
+    docs = documents(spark, data_dir)
+    held_out = docs.withColumn("held_out", _fold(4, 2))
+    return predict_language(held_out, language_model(docs, vocabulary_path), ["held_out"])
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of all documents; labels of a fifth of them are held out of the learning."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = learn_toxicity(docs, labels.where(~_fold(5, 0)))
+    return score_toxicity(docs, model).select(
+        "doc_id", _fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -105,6 +105,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: bytes, fold_ca
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
+def hash_prefixes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, separators: bytes, length: int) -> np.ndarray:
+    """Hashes of the first ``length`` bytes of each word; 0 for words that are not longer than that."""
+    power, inverse = _power_tables(len(data))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values(separators, True)[1][data] * power[:len(data)])])
+    cut = np.minimum(starts + length, len(data))
+    return np.where(ends - starts > length, mix((total[cut] - total[starts]) * inverse[starts] + np.uint64(length)), np.uint64(0))
+
+
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of ``width`` words for each document, sorted: (values, first of each document plus total).
 
