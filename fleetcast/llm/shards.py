@@ -20,7 +20,7 @@ from fleetcast.llm.storage import Workspace
 RUN_ROWS = 20_000
 
 
-def _propagate(cells: DataFrame, shards: int, quota: Column) -> DataFrame:
+def _propagate(cells: DataFrame, step: int, quota: Column) -> DataFrame:
     """One step over (group, origin, shard, n): where the rows of ``group`` that began in ``origin`` are now."""
     held = cells.groupBy("group", "shard").agg(F.sum("n").alias("n"))
     full = held.groupBy("shard").agg((F.sum("n") >= quota).alias("full"))  # one row for each shard
@@ -34,7 +34,8 @@ def _propagate(cells: DataFrame, shards: int, quota: Column) -> DataFrame:
     admitted = come.join(stay, "shard", "left").select(
         F.col("shard").alias("wish"), ((quota - F.coalesce("stays", F.lit(0))) / F.col("comes")).alias("admitted"))
     # A group moves as a whole unless it would fill much of a shard by itself.
-    draw = F.pmod(F.when(F.col("all") * 4 > quota, F.xxhash64("group", "origin")).otherwise(F.xxhash64("group")), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.when(F.col("all") * 4 > quota, F.xxhash64(F.lit(step), "group", "origin")).otherwise(
+        F.xxhash64(F.lit(step), "group")), F.lit(1_000_000)) / 1_000_000
     return moves.join(F.broadcast(admitted), "wish", "left").select("group", "origin", F.when(
         F.col("moves") & (draw < F.col("admitted")), F.col("wish")).otherwise(F.col("shard")).alias("shard"), "n")
 
@@ -52,10 +53,13 @@ def balanced_shards(rows: DataFrame, shards: int, steps: int = 6) -> DataFrame:
     """Adds ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard) to rows with an ``id`` and a ``group``.
 
     Rows of a group are linked with each other; a null group links with nothing. Row counts of shards differ by one
-    at most. Neither column may be missing; repeated rows are placed one by one.
+    at most. Repeated rows are placed one by one, and earlier columns named shard or slot are replaced.
     """
     space = Workspace(rows.sparkSession, "shards")
-    rows = space.keep(rows.withColumn("origin", F.pmod(F.xxhash64("id", "group"), F.lit(shards)).cast("int")), "rows")
+    # The caller's columns travel in one, so that no name can clash.
+    columns = rows.columns
+    rows = space.keep(rows.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "id", "group",
+                                  F.pmod(F.xxhash64("id", "group"), F.lit(shards)).cast("int").alias("origin")), "rows")
     total = rows.count()
     quota = F.lit(max(1, total // shards))
     groups = rows.where("group is not null").groupBy("group", "origin").agg(F.count("*").alias("n"))
@@ -64,7 +68,7 @@ def balanced_shards(rows: DataFrame, shards: int, steps: int = 6) -> DataFrame:
     sizes = cells.select("group", "origin", "size")
     cells = cells.drop("size")
     for step in range(1, steps + 1):
-        moved = space.keep(_propagate(cells, shards, quota), f"cells-{step}")
+        moved = space.keep(_propagate(cells, step, quota), f"cells-{step}")
         changed = moved.join(cells.withColumnRenamed("shard", "was"), ["group", "origin"]).where("shard <> was").limit(1).count()
         cells = moved
         if not changed:
@@ -97,5 +101,5 @@ def balanced_shards(rows: DataFrame, shards: int, steps: int = 6) -> DataFrame:
     free = free.agg(F.sort_array(F.collect_list(F.struct("room_before", "room", "new", "rows"))).alias("free"))
     target = F.element_at(F.filter("free", lambda x: (x["room_before"] <= F.col("place")) & (F.col("place") < x["room_before"] + x["room"])), 1)
     settled = surplus.join(F.broadcast(free)).withColumn("target", F.when(F.col("place").isNotNull(), target))
-    return settled.select(*[c for c in rows.columns if c != "origin"], F.coalesce("target.new", "shard").alias("shard"), F.coalesce(
+    return settled.select(*[F.col(f"row.`{c}`") for c in columns if c not in ("shard", "slot")], F.coalesce("target.new", "shard").alias("shard"), F.coalesce(
         F.col("target.rows") + F.col("place") - F.col("target.room_before"), "rank").alias("slot"))

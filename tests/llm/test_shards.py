@@ -12,7 +12,8 @@ def test_counts_slots_and_groups(spark, monkeypatch, run_rows):
     monkeypatch.setattr(shards, "RUN_ROWS", run_rows)
     rows = [(i, 1 if i % 3 == 0 else i % 97 + 2 if i % 3 == 1 else 1000 + i) for i in range(1207)]
     rows += [(None, None), (None, None), (5, None), (7, 9), (7, 9)]
-    found = shards.balanced_shards(spark.createDataFrame(rows, "id long, group long").repartition(5), 8).collect()
+    found = shards.balanced_shards(spark.createDataFrame(rows, "id long, group long").selectExpr(
+        "*", "1 as size", "2 as shard", "3 as run", "4 as row").repartition(5), 8).collect()
     assert sorted(map(str, ((r["id"], r["group"]) for r in found))) == sorted(map(str, rows))
     counts, slots, places = Counter(r["shard"] for r in found), defaultdict(set), defaultdict(set)
     for r in found:
