@@ -9,7 +9,7 @@ document do not make its lines boilerplate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.storage import Workspace
@@ -20,13 +20,21 @@ DEPTH = 3
 AGREEMENT = 0.7
 
 
+def _masked(line: Column) -> Column:
+    """Lower case, with each field that holds a digit or an address as a wildcard."""
+    return F.regexp_replace(F.lower(line), r"[^ ]*[0-9@][^ ]*", "<*>")
+
+
 def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
-    """(row, copy, line_no, leaf, tokens) of all lines with enough tokens; variable fields are masked."""
+    """(row, copy, line_no, line, leaf) of all lines with enough tokens, which single spaces separate.
+
+    Only the leading tokens are masked here: most lines share their leaf with no other and need no more.
+    """
     lines = docs.select("row", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace(F.lower("line"), r"[^\s]*[0-9@][^\s]*", "<*>")
-    tokens = lines.select("row", "copy", "line_no", F.split(F.btrim(masked, F.lit(" \t\r\u000b\u000c")), r"\s+").alias("tokens"))
-    return tokens.where(F.size("tokens") >= min_tokens).withColumn(
-        "leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\u000c")))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    return lines.withColumn("spaces", spaces).where(F.col("spaces") >= min_tokens - 1).withColumn(
+        "leaf", F.xxhash64("spaces", _masked(F.substring_index("line", " ", DEPTH)))).drop("spaces")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> DataFrame:
@@ -35,7 +43,8 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> Dat
     lines = _lines(docs, min_tokens)
     leaves = space.keep(lines.select("leaf", "copy").distinct().groupBy("leaf").agg(F.count("*").alias("copies")).where(
         F.col("copies") >= min_documents).select("leaf"), "leaves")
-    shared = space.keep(lines.join(leaves, "leaf"), "lines")
+    shared = space.keep(lines.join(leaves, "leaf").select(
+        "row", "copy", "line_no", "leaf", F.split(_masked(F.col("line")), " ").alias("tokens")), "lines")
     forms = shared.groupBy("leaf", "tokens").agg(F.count("*").alias("n"))
     templates = forms.groupBy("leaf").agg(F.max_by("tokens", F.struct("n", F.xxhash64("tokens"))).alias("template"))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda equal: equal))
@@ -54,10 +63,12 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, min_tokens: in
     stay. Adds ``n_lines`` (before) and ``n_dropped``; other columns keep their values. A null text stays null, with
     no lines; a repeated row is treated like the row it repeats.
     """
-    keyed = docs.withColumn("row", F.struct(F.col("doc_id"), F.xxhash64("text").alias("text")))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text",
+                        F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"))
     dropped = recurring_lines(keyed.select("row", "text"), min_documents, min_tokens)
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("dropped", i)), "\n")
-    joined = keyed.join(dropped.select(F.col("row").alias("dropped_row"), "dropped"), F.col("row").eqNullSafe(F.col("dropped_row")), "left")
-    return joined.select(*[F.coalesce(F.when(F.col("dropped").isNotNull(), kept), "text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+    joined = keyed.join(dropped.withColumnRenamed("row", "dropped_row"), F.col("row").eqNullSafe(F.col("dropped_row")), "left")
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns],
                          F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))

@@ -10,7 +10,7 @@ def test_templates_recurring_across_documents_go(spark):
     rows += [(10, "a copied text of many words\nwith two lines in it", 1, "k")] * 2 + [(11, "a copied text of many words\nwith two lines in it", 1, "k")]
     rows += [(20, None, 1, "k"), (21, "", 1, "k"), (None, own, 1, "k")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, leaf int, row string")
-    found = drop_recurring_lines(frame.withColumnRenamed("row", "template")).collect()
+    found = drop_recurring_lines(frame).collect()
     assert len(found) == len(rows)
     dropped = {r["doc_id"]: r["n_dropped"] for r in found}
     assert sorted(dropped[i] for i in range(5)) == [0, 1, 1, 1, 1]
