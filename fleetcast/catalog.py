@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -64,14 +63,3 @@ def select_pairs(pairs=None) -> tuple[MetricPair, ...]:
     if unknown:
         raise ValueError(f"unknown provider/metric pairs: {unknown}")
     return tuple(known[p] for p in dict.fromkeys(wanted))
-
-
-def file_stem(provider: str, metric: str) -> str:
-    """Routing rule of the collector: vm metrics live in the file named by the text before the
-    first '-', every other provider reads the pod file."""
-    return metric.split("-")[0] if provider == "vm" else "pod"
-
-
-def catalog_frame(spark: SparkSession, pairs=None) -> DataFrame:
-    rows = [(p.provider, p.metric, p.table, p.column) for p in select_pairs(pairs)]
-    return spark.createDataFrame(rows, "provider string, metric string, source_table string, column_name string")

@@ -202,7 +202,8 @@ def model_backtest(split: DataFrame, horizon: int = HORIZON, candidates=CANDIDAT
     """Back-test every candidate model per series (one pandas call per series).
 
     A candidate that falls back to the last value on a short series is reported under its own
-    name but scored on what it produced.
+    name but scored on what it produced. A series too short for a back-test has one row, ``Naive``
+    without scores.
     """
     names = tuple(candidates)
 
@@ -219,6 +220,8 @@ def model_backtest(split: DataFrame, horizon: int = HORIZON, candidates=CANDIDAT
                 err = fc.value - valid
                 rows.append((first["provider"], first["metric"], first["host_id"], name, h,
                              float(np.mean(np.abs(err))), float(np.sqrt(np.mean(err * err)))))
+        else:
+            rows.append((first["provider"], first["metric"], first["host_id"], "Naive", len(valid), None, None))
         return pd.DataFrame(rows, columns=[f.name for f in SELECTION_SCHEMA.fields])
 
     source = split.select(*KEY, "timestamp", "value", "split")

@@ -164,11 +164,16 @@ def auto_arima(y: np.ndarray, horizon: int, max_p: int = 3, max_q: int = 3, max_
     if n < 20:
         return naive(y, horizon)
     d, w = 0, y.astype(float)
-    while d < max_d and np.std(w) > 0 and _kpss_level(w) > KPSS_CRITICAL_5PCT:
+    flat = 1e-9 * float(np.max(np.abs(w)))  # rounding noise of a constant
+    while d < max_d and np.std(w) > flat and _kpss_level(w) > KPSS_CRITICAL_5PCT:
         w = np.diff(w)
         d += 1
-    if np.std(w) == 0:
-        return naive(y, horizon)
+    if np.std(w) <= flat:
+        # A constant, or differences that are constant: the line or curve goes on.
+        path = np.full(horizon, w.mean())
+        for k in range(d, 0, -1):
+            path = np.diff(y.astype(float), k - 1)[-1] + np.cumsum(path)
+        return Forecast(path, path.copy(), path.copy(), "Auto arima")
     m = len(w)
     long_order = int(min(max(max_p, max_q) + 5, max(m // 4, 1), 20))
     _, e_long = _ols(np.column_stack([np.ones(m - long_order), _lagmat(w, long_order, long_order)]), w[long_order:])
@@ -177,7 +182,7 @@ def auto_arima(y: np.ndarray, horizon: int, max_p: int = 3, max_q: int = 3, max_
     with_const = d <= 1
     for p in range(max_p + 1):
         for q in range(max_q + 1):
-            start = long_order + max(p, q)
+            start = long_order + max(max_p, max_q)  # all orders are compared on the same points
             if m - start < p + q + 5:
                 continue
             cols = [np.ones(m - start)] if with_const else []

@@ -10,8 +10,8 @@ State lives in Parquet tables partitioned by provider, metric and day:
 
 A batch only adds observations that are not stored yet, so replaying a batch changes nothing.
 Partitions a batch touches are recomputed from all stored observations of those partitions, so
-a partial earlier attempt is repaired. Reads of touched partitions go through a semi-join with
-the batch's partition keys, which Spark turns into partition pruning.
+a partial earlier attempt is repaired. Stored tables are read with their schema, as one that has
+received no valid row yet holds no file, and only for the days that a batch touches.
 """
 
 from __future__ import annotations
@@ -24,6 +24,13 @@ from fleetcast.operators import ingest, profiles, series
 PART = ["provider", "metric", "day"]
 KEY4 = ["provider", "metric", "host_id", "timestamp"]
 
+_SERIES_SCHEMA = "host_id string, timestamp timestamp_ntz, value double, provider string, metric string, day date"
+STORED_SCHEMAS = {
+    "observations": _SERIES_SCHEMA,
+    "series": _SERIES_SCHEMA,
+    "latest": "host_id string, last_ts timestamp_ntz, last_value double, provider string, metric string",
+}
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -51,7 +58,10 @@ class SeriesTables:
         return f"{self.out_dir}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in STORED_SCHEMAS:
+            reader = reader.schema(STORED_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     def series_table(self) -> DataFrame:
         return self.read("series").select(*ingest.SERIES_COLUMNS)
@@ -68,22 +78,24 @@ class SeriesTables:
         # Cut the batch's lineage once: it is read by the anti-join, the append and the merges.
         obs = canonical.select(*KEY4, "value").distinct().withColumn("day", F.to_date("timestamp")).checkpoint(eager=True)
         touched = obs.select(*PART).distinct()
+        # Literal days prune the stored partitions; a batch touches a few.
+        days = F.col("day").isin([r["day"] for r in touched.select("day").distinct().collect()])
         obs_path = self.path("observations")
         if _exists(spark, obs_path):
-            stored = self.read("observations").join(F.broadcast(touched), PART, "left_semi")
+            stored = self.read("observations").where(days).join(F.broadcast(touched), PART, "left_semi")
             cond = [obs[c] == stored[c] for c in KEY4] + [obs["value"].eqNullSafe(stored["value"])]
             fresh = obs.join(stored, cond, "left_anti")
         else:
             fresh = obs
         _write(fresh.select(*KEY4, "value", "day"), obs_path, PART, mode="append")
 
-        current = self.read("observations").join(F.broadcast(touched), PART, "left_semi")
+        current = self.read("observations").where(days).join(F.broadcast(touched), PART, "left_semi")
         rebuilt = (current.groupBy(*KEY4).agg(F.avg("value").alias("value"))
                    .withColumn("day", F.to_date("timestamp")))
         _write(rebuilt, self.path("series"), PART)
 
         if self.keep_resample or self.keep_latest:
-            fresh_series = self.read("series").join(F.broadcast(touched), PART, "left_semi")
+            fresh_series = self.read("series").where(days).join(F.broadcast(touched), PART, "left_semi")
             if self.keep_resample:
                 buckets = series.resample(fresh_series.select(*ingest.SERIES_COLUMNS))
                 _write(buckets.withColumn("day", F.to_date("bucket")), self.path("resample"), PART)
