@@ -29,7 +29,7 @@ MAX_WORD = 32
 #: Probability of a byte that no piece covers, in every language.
 UNKNOWN_BYTE = 1e-7
 UNDETERMINED = "und"
-_REMEMBERED_WORDS = 4_000_000
+_REMEMBERED_WORDS = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -28,7 +28,7 @@ from fleetcast.llm.words import WHITE_SPACE, hash_words, slices
 BLOCK_IDS = 1 << 15
 CHUNK_IDS = 1 << 19
 #: Distinct words whose ids a worker remembers (about 30 bytes each).
-REMEMBERED_WORDS = 4_000_000
+REMEMBERED_WORDS = 2_000_000
 
 CHUNKS = ("shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, "
           "plane_bytes array<int>, planes binary")

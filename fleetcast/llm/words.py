@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once. A longer document forms a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SHINGLE_STEP = np.uint64(0xD6E8FEB86659FD93)
 
