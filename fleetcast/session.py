@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoints of finished batches go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -90,6 +92,12 @@ def shared_root(spark: SparkSession) -> str:
     return os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can read."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path (not yet created) under the shared work area for one run."""
     return f"{shared_root(spark)}/fleetcast/{name}/{uuid.uuid4().hex}"

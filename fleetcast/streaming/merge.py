@@ -6,7 +6,8 @@ State lives in Parquet tables partitioned by provider, metric and day:
   is exactly what a key's clean value needs: the mean of its distinct numeric values;
 * ``series``: one row per key, rebuilt only for the day partitions a batch touches;
 * ``resample``: five-minute bucket means, rebuilt for the same partitions;
-* ``latest``: one row per series with its newest known value.
+* ``latest``: the newest known value of each series in each batch. Reading it keeps the newest
+  of all, so nothing stored is ever replaced.
 
 A batch only adds observations that are not stored yet, so replaying a batch changes nothing.
 Partitions a batch touches are recomputed from all stored observations of those partitions, so
@@ -19,26 +20,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.operators import ingest, profiles, series
+from fleetcast.operators import ingest, series
+from fleetcast.session import path_exists
 
 PART = ["provider", "metric", "day"]
-KEY4 = ["provider", "metric", "host_id", "timestamp"]
+HOST = ["provider", "metric", "host_id"]
+KEY4 = [*HOST, "timestamp"]
 
 _SERIES_SCHEMA = "host_id string, timestamp timestamp_ntz, value double, provider string, metric string, day date"
 STORED_SCHEMAS = {
     "observations": _SERIES_SCHEMA,
     "series": _SERIES_SCHEMA,
-    "latest": "host_id string, last_ts timestamp_ntz, last_value double, provider string, metric string",
+    "resample": "host_id string, bucket timestamp_ntz, value double, n_samples long, provider string, metric string, day date",
+    "latest": "host_id string, last_ts timestamp_ntz, n_values long, last_value double, provider string, metric string",
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _write(df: DataFrame, path: str, parts: list[str], mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, parts: list[str], mode: str = "overwrite") -> None:
+    """Write partitions; ``overwrite`` replaces those that ``df`` has rows for and leaves the others."""
     writer = df.sortWithinPartitions(*parts).write.mode(mode).partitionBy(*parts)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -66,55 +65,46 @@ class SeriesTables:
     def series_table(self) -> DataFrame:
         return self.read("series").select(*ingest.SERIES_COLUMNS)
 
+    def resample_table(self) -> DataFrame:
+        return self.read("resample").select(*HOST, "bucket", "value", "n_samples")
+
+    def latest_table(self) -> DataFrame:
+        """Each series' newest known value. At equal times the value made of more distinct readings is the later one."""
+        newest = F.max(F.struct("last_ts", "n_values", "last_value")).alias("_newest")
+        return self.read("latest").groupBy(*HOST).agg(newest).select(*HOST, "_newest.last_ts", "_newest.last_value")
+
     def merge(self, tables: dict[str, DataFrame], batch_id: int) -> None:
         """Merge one batch given as raw metric frames (keyed by table name)."""
         canonical = ingest.canonical_series(tables)
         bad = ingest.quarantine(tables)
-        _write(bad.withColumn("batch_id", F.lit(batch_id)), self.path("quarantine"), ["batch_id"])
+        write_table(bad.withColumn("batch_id", F.lit(batch_id)), self.path("quarantine"), ["batch_id"])
         self.merge_canonical(canonical)
 
     def merge_canonical(self, canonical: DataFrame) -> None:
-        spark = self.spark
         # Cut the batch's lineage once: it is read by the anti-join, the append and the merges.
         obs = canonical.select(*KEY4, "value").distinct().withColumn("day", F.to_date("timestamp")).checkpoint(eager=True)
         touched = obs.select(*PART).distinct()
         # Literal days prune the stored partitions; a batch touches a few.
         days = F.col("day").isin([r["day"] for r in touched.select("day").distinct().collect()])
         obs_path = self.path("observations")
-        if _exists(spark, obs_path):
+        if path_exists(self.spark, obs_path):
             stored = self.read("observations").where(days).join(F.broadcast(touched), PART, "left_semi")
             cond = [obs[c] == stored[c] for c in KEY4] + [obs["value"].eqNullSafe(stored["value"])]
             fresh = obs.join(stored, cond, "left_anti")
         else:
             fresh = obs
-        _write(fresh.select(*KEY4, "value", "day"), obs_path, PART, mode="append")
+        write_table(fresh.select(*KEY4, "value", "day"), obs_path, PART, mode="append")
 
         current = self.read("observations").where(days).join(F.broadcast(touched), PART, "left_semi")
-        rebuilt = (current.groupBy(*KEY4).agg(F.avg("value").alias("value"))
+        rebuilt = (current.groupBy(*KEY4).agg(F.avg("value").alias("value"), F.count("value").alias("n_values"))
                    .withColumn("day", F.to_date("timestamp")))
-        _write(rebuilt, self.path("series"), PART)
-
-        if self.keep_resample or self.keep_latest:
-            fresh_series = self.read("series").where(days).join(F.broadcast(touched), PART, "left_semi")
-            if self.keep_resample:
-                buckets = series.resample(fresh_series.select(*ingest.SERIES_COLUMNS))
-                _write(buckets.withColumn("day", F.to_date("bucket")), self.path("resample"), PART)
-            if self.keep_latest:
-                self._merge_latest(fresh_series.select(*ingest.SERIES_COLUMNS), obs)
-
-    def _merge_latest(self, touched_series: DataFrame, obs: DataFrame) -> None:
-        hosts = obs.select("provider", "metric", "host_id").distinct()
-        candidates = profiles.latest_samples(touched_series.join(hosts, ["provider", "metric", "host_id"], "left_semi"))
-        path = self.path("latest")
-        if _exists(self.spark, path):
-            old = (self.read("latest").select("provider", "metric", "host_id", "last_ts", "last_value")
-                   .withColumn("_p", F.lit(0)))
-            both = old.unionByName(candidates.withColumn("_p", F.lit(1)))
-            # The newest time wins; at equal times the freshly computed value replaces the stored one.
-            merged = (both.groupBy("provider", "metric", "host_id")
-                      .agg(F.max_by(F.struct("last_ts", "last_value"), F.struct("last_ts", "_p")).alias("_l"))
-                      .select("provider", "metric", "host_id", "_l.last_ts", "_l.last_value"))
-        else:
-            merged = candidates
-        merged = merged.checkpoint(eager=True)
-        _write(merged, path, ["provider", "metric"])
+        write_table(rebuilt.drop("n_values"), self.path("series"), PART)
+        if self.keep_resample:
+            merged = self.read("series").where(days).join(F.broadcast(touched), PART, "left_semi")
+            buckets = series.resample(merged.select(*ingest.SERIES_COLUMNS))
+            write_table(buckets.withColumn("day", F.to_date("bucket")), self.path("resample"), PART)
+        if self.keep_latest:
+            newest = F.max(F.struct(F.col("timestamp").alias("last_ts"), "n_values", F.col("value").alias("last_value")))
+            updates = (rebuilt.where(F.col("value").isNotNull()).join(obs.select(*HOST).distinct(), HOST, "left_semi")
+                       .groupBy(*HOST).agg(newest.alias("_newest")).select(*HOST, "_newest.*"))
+            write_table(updates, self.path("latest"), ["provider", "metric"], mode="append")

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.sources.metrics import EXPECTED_VALUE_COLUMNS
-from fleetcast.streaming.merge import SeriesTables, _exists
+from fleetcast.session import path_exists
+from fleetcast.streaming.merge import SeriesTables
 
 MAX_VALUE_COLUMNS = max(len(c) for c in EXPECTED_VALUE_COLUMNS.values())
 
@@ -62,7 +63,11 @@ def start_metric_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     sink = SeriesTables(spark, out_dir, keep_resample, keep_latest)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        sink.merge(split_tagged(batch, tables), batch_id)
+        batch.persist()  # every table's rows are taken from it twice
+        try:
+            sink.merge(split_tagged(batch, tables), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = raw.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -76,7 +81,7 @@ def run_incremental_ingest(spark: SparkSession, batches: Iterable[tuple[int, dic
     log = f"{out_dir.rstrip('/')}/_batches"
     for batch_id, tables in batches:
         marker = f"{log}/batch_id={batch_id}"
-        if _exists(spark, f"{marker}/_SUCCESS"):
+        if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
         sink.merge(tables, batch_id)
         spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.mode("overwrite").parquet(marker)

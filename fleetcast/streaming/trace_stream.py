@@ -1,9 +1,8 @@
 """Streaming ingest of the machine trace and the running per-machine peaks.
 
-The clean trace is a table partitioned by day of the sample time. Repeats share their time
-stamp, hence their day, so every micro-batch only rewrites the days it touches: stored rows of
-those days and the batch are reduced together to one row per distinct sample with the smallest
-seq. The peak tracker is a plain streaming aggregation whose state is one row per machine.
+The stream only adds to a record of samples, each batch reduced to its distinct ones, so a batch
+costs what it holds and a stop in mid-write loses nothing. Reading the clean trace removes repeats
+across batches. The peak tracker is a plain streaming aggregation whose state is one row per machine.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetcast.functions.cells import nan_to_null
 from fleetcast.operators import trace as tr
 from fleetcast.sources.trace import TRACE_DOUBLE_COLUMNS
-from fleetcast.streaming.merge import _exists
 
 TRACE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("machine_id", T.StringType()),
@@ -27,38 +25,23 @@ TRACE_SCHEMA = T.StructType([
 ])
 
 
-def _day(col="time_stamp"):
-    return F.floor(F.col(col) / 86_400).cast("bigint")
-
-
-def merge_trace_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
-    clean = tr.clean_trace(batch).withColumn("day", _day()).checkpoint(eager=True)
-    path = f"{out_dir.rstrip('/')}/trace"
-    if _exists(spark, path):
-        days = clean.select("day").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi")
-        both = stored.select(*clean.columns).unionByName(clean)
-    else:
-        both = clean
-    merged = (both.groupBy("machine_id", "time_stamp", *tr.VALUE_COLUMNS, "day")
-              .agg(F.min("seq").alias("seq"), F.first("ts").alias("ts"))
-              .select(*tr.CLEAN_COLUMNS, "day")
-              .checkpoint(eager=True))
-    (merged.sortWithinPartitions("day", "machine_id", "time_stamp").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+def merge_trace_batch(batch: DataFrame, out_dir: str) -> None:
+    """Add a batch's distinct samples to the record; a batch may be added again after a stop."""
+    tr.clean_trace(batch).write.mode("append").parquet(f"{out_dir.rstrip('/')}/trace")
 
 
 def start_trace_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     raw = spark.readStream.schema(TRACE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    writer = (raw.writeStream.foreachBatch(lambda b, i: merge_trace_batch(spark, b, out_dir))
+    writer = (raw.writeStream.foreachBatch(lambda b, i: merge_trace_batch(b, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_clean_trace(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/trace").select(*tr.CLEAN_COLUMNS)
+    """The clean trace so far: each distinct sample of the record under the smallest seq of its copies."""
+    return tr.clean_trace(spark.read.schema(TRACE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/trace"))
 
 
 def peak_aggregation(raw: DataFrame) -> DataFrame:

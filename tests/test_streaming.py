@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from fleetcast.streaming import trace_stream
 from fleetcast.streaming.merge import SeriesTables
 
@@ -30,7 +28,7 @@ def test_merge_averages_distinct_values_and_ignores_replays(spark, tmp_path):
     got = _values(tables)
     assert got == {("h-1", T0): 15.0, ("h-1", T0 + dt.timedelta(minutes=5)): None,
                    ("h-2", T0 - dt.timedelta(days=2)): 15.0}
-    latest = {r.host_id: (r.last_ts, r.last_value) for r in tables.read("latest").collect()}
+    latest = {r.host_id: (r.last_ts, r.last_value) for r in tables.latest_table().collect()}
     assert latest == {"h-1": (T0, 15.0), "h-2": (T0 - dt.timedelta(days=2), 15.0)}
     buckets = {(r.host_id, r.bucket): (r.value, r.n_samples) for r in tables.read("resample").collect()}
     assert buckets[("h-1", T0)] == (15.0, 1)
@@ -42,7 +40,7 @@ def test_late_older_row_never_replaces_latest(spark, tmp_path):
     tables = SeriesTables(spark, str(tmp_path / "out"))
     tables.merge(_cpu(spark, [(T0, "h-1", "5")]), 0)
     tables.merge(_cpu(spark, [(T0 - dt.timedelta(hours=1), "h-1", "9")]), 1)
-    latest = tables.read("latest").collect()
+    latest = tables.latest_table().collect()
     assert [(r.last_ts, r.last_value) for r in latest] == [(T0, 5.0)]
 
 
@@ -52,9 +50,9 @@ def test_trace_merge_keeps_smallest_seq_across_batches(spark, tmp_path):
     b0 = spark.createDataFrame([(7, *row), (8, "m_1", 101, *[None] * 7)], schema)
     b1 = spark.createDataFrame([(3, "m_1", 100, 5.0, None, None, None, None, None, None)], schema)
     out = str(tmp_path / "trace")
-    trace_stream.merge_trace_batch(spark, b0, out)
-    trace_stream.merge_trace_batch(spark, b1, out)
-    trace_stream.merge_trace_batch(spark, b1, out)
+    trace_stream.merge_trace_batch(b0, out)
+    trace_stream.merge_trace_batch(b1, out)
+    trace_stream.merge_trace_batch(b1, out)
     got = sorted((r.seq, r.time_stamp) for r in trace_stream.read_clean_trace(spark, out).collect())
     assert got == [(3, 100), (8, 101)]
 
@@ -66,3 +64,12 @@ def test_peak_aggregation_treats_nan_as_null(spark):
             (3, "m_1", 20, 3.0, None, None, None, None, None, None)]
     r = trace_stream.peak_aggregation(spark.createDataFrame(rows, schema)).first()
     assert (r.max_cpu, r.max_mem, r.max_net_in, r.max_net_out, r.last_time_stamp, r.n_rows) == (3.0, 2.0, 1.0, None, 20, 3)
+
+
+def test_batches_without_a_valid_row_store_nothing_and_later_ones_go_on(spark, tmp_path):
+    tables = SeriesTables(spark, str(tmp_path / "out"))
+    tables.merge(_cpu(spark, [(T0, None, "3")]), 0)
+    tables.merge(_cpu(spark, [(T0, "h-1", "junk")]), 1)
+    assert tables.latest_table().count() == 0 and _values(tables) == {("h-1", T0): None}
+    tables.merge(_cpu(spark, [(T0, "h-1", "4")]), 2)
+    assert [(r.last_ts, r.last_value) for r in tables.latest_table().collect()] == [(T0, 4.0)]
