@@ -123,16 +123,15 @@ def data_quality(tables: dict[str, DataFrame]) -> DataFrame:
                      .agg(*[F.count_distinct(parse_number(c)).alias(f"nv_{i}") for i, c in enumerate(columns)])
                      .agg(*[F.count_if(F.col(f"nv_{i}") > 1).alias(f"conflict_{i}") for i in range(len(columns))])
                      .withColumn("_one", F.lit(1)))
-        stats = counts.join(conflicts, "_one")
-        for i, c in enumerate(columns):
-            frames.append(stats.select(
-                F.lit(table).alias("source_table"), F.lit(c).alias("column_name"),
-                F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-                F.coalesce("n_null_host", F.lit(0)).cast("bigint").alias("n_null_host"),
-                F.coalesce(f"missing_{i}", F.lit(0)).cast("bigint").alias("n_missing"),
-                F.coalesce(f"bad_{i}", F.lit(0)).cast("bigint").alias("n_bad"),
-                (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("bigint").alias("n_repeat"),
-                F.coalesce(f"conflict_{i}", F.lit(0)).cast("bigint").alias("n_conflict")))
+        # One row for the file, then one for each of its value columns.
+        frames.append(counts.join(conflicts, "_one").select(F.inline(F.array(*[F.struct(
+            F.lit(table).alias("source_table"), F.lit(c).alias("column_name"),
+            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce("n_null_host", F.lit(0)).cast("bigint").alias("n_null_host"),
+            F.coalesce(f"missing_{i}", F.lit(0)).cast("bigint").alias("n_missing"),
+            F.coalesce(f"bad_{i}", F.lit(0)).cast("bigint").alias("n_bad"),
+            (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("bigint").alias("n_repeat"),
+            F.coalesce(f"conflict_{i}", F.lit(0)).cast("bigint").alias("n_conflict")) for i, c in enumerate(columns)]))))
     return _union(frames)
 
 
