@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from fleetcast.catalog import SERIES_KEY
 from fleetcast.functions.timecols import add_seconds
 from fleetcast.operators import models
+from fleetcast.operators.series import regular_grid
 
 KEY = list(SERIES_KEY)
 HORIZON = 288
@@ -193,6 +194,8 @@ SELECTION_SCHEMA = T.StructType([
     T.StructField("n_eval", T.LongType()),
     T.StructField("mae", T.DoubleType()),
     T.StructField("rmse", T.DoubleType()),
+    T.StructField("mape", T.DoubleType()),
+    T.StructField("coverage", T.DoubleType()),
 ])
 
 CANDIDATE_MODELS = ("Prophet", "Auto arima", "Autoreg", "Naive")
@@ -219,9 +222,11 @@ def model_backtest(split: DataFrame, horizon: int = HORIZON, candidates=CANDIDAT
                 fc = models.run_model(name, train, h)
                 err = fc.value - valid
                 rows.append((first["provider"], first["metric"], first["host_id"], name, h,
-                             float(np.mean(np.abs(err))), float(np.sqrt(np.mean(err * err)))))
+                             float(np.mean(np.abs(err))), float(np.sqrt(np.mean(err * err))),
+                             float(np.mean(np.abs(err[valid != 0] / valid[valid != 0])) * 100) if valid.any() else None,
+                             float(np.mean((valid >= fc.lower) & (valid <= fc.upper)))))
         else:
-            rows.append((first["provider"], first["metric"], first["host_id"], "Naive", len(valid), None, None))
+            rows.append((first["provider"], first["metric"], first["host_id"], "Naive", len(valid), None, None, None, None))
         return pd.DataFrame(rows, columns=[f.name for f in SELECTION_SCHEMA.fields])
 
     source = split.select(*KEY, "timestamp", "value", "split")
@@ -233,4 +238,37 @@ def select_models(scores: DataFrame) -> DataFrame:
     """The candidate with the lowest back-test RMSE per series (ties broken by model name)."""
     w = Window.partitionBy(*KEY).orderBy(F.col("rmse").asc_nulls_last(), "model")
     return (scores.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+            .where(F.col("_rank") == 1).drop("_rank", "mape", "coverage"))
+
+
+def model_accuracy(scores: DataFrame) -> DataFrame:
+    """Mean back-test errors per provider, metric and model over the series that could be scored."""
+    return (scores.where(F.col("rmse").isNotNull()).groupBy("provider", "metric", "model")
+            .agg(F.count(F.lit(1)).alias("n_hosts"), *[F.avg(c).alias(f"mean_{c}") for c in ("mae", "rmse", "mape", "coverage")]))
+
+
+def service_load(prepared_pods: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """Fully used pods per service and grid time, as series keyed by the service in ``host_id``.
+
+    A pod name ends in two hyphen-separated parts that are not the service's. Times between a
+    service's first and last pod without any pod have load 0.
+    """
+    service = F.regexp_replace("host_id", r"(?s)-[^-]*-[^-]*\z", "")
+    load = (prepared_pods.groupBy("provider", "metric", service.alias("host_id"), F.col("timestamp").alias("bucket"))
+            .agg((F.sum("value") / 100).alias("value")))
+    return regular_grid(load, step_seconds).fillna(0.0, ["value"])
+
+
+def fill_time(prepared: DataFrame, full: float = 100.0, least_slope: float = 0.001) -> DataFrame:
+    """Days until each host's straight line through its daily peaks reaches ``full``.
+
+    0 where the line is there already; null where it rises by less than ``least_slope`` a day.
+    """
+    peaks = prepared.groupBy("host_id", F.unix_date(F.to_date("timestamp")).alias("day")).agg(F.max("value").alias("peak"))
+    line = (peaks.where(F.col("peak").isNotNull()).groupBy("host_id")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.regr_slope("peak", "day").alias("slope"),
+                 F.avg("peak").alias("_mean"), (F.max("day") - F.avg("day")).alias("_ahead"))
+            .withColumn("level", F.col("_mean") + F.coalesce("slope", F.lit(0.0)) * F.col("_ahead")))
+    days = (F.when(F.col("level") >= full, 0.0)
+            .when(F.col("slope") >= least_slope, (full - F.col("level")) / F.col("slope")))
+    return line.select("host_id", "n_days", "slope", "level", days.alias("days_to_full"))

@@ -7,6 +7,7 @@ series is bounded by the look-back window, so a group never grows with the fleet
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +62,38 @@ def autoreg(y: np.ndarray, horizon: int) -> Forecast:
     return Forecast(point, point - width, point + width, "Autoreg")
 
 
+def autoreg_of_order(order: int) -> Callable[[np.ndarray, int], Forecast]:
+    """An autoregression on the last ``order`` values, fitted by least squares with an intercept.
+
+    Of several equally good fits the one with the smallest coefficients counts. A series of fewer than
+    2 * order + 2 points repeats its last value; constant regressors are handled as in ``autoreg``.
+    """
+    def fit(y: np.ndarray, horizon: int) -> Forecast:
+        n = len(y)
+        if n < 2 * order + 2:
+            return naive(y, horizon)
+        if np.all(y[:-1] == y[0]):
+            return autoreg(y, horizon)
+        lags = np.column_stack([y[order - i:n - i] for i in range(1, order + 1)])
+        target = y[order:]
+        centre, mean = lags.mean(axis=0), target.mean()
+        phi, _, rank, _ = np.linalg.lstsq(lags - centre, target - mean, rcond=None)
+        c = mean - centre @ phi
+        if rank < order:
+            c, *phi = np.linalg.lstsq(np.column_stack([np.ones(len(target)), lags]), target, rcond=None)[0]
+            phi = np.asarray(phi)
+        residual = target - c - lags @ phi
+        sigma = np.sqrt(residual @ residual / (n - 2 * order - 1))
+        known, psi = np.concatenate([y[-order:], np.empty(horizon)]), np.concatenate([np.zeros(order - 1), [1.0], np.empty(horizon - 1)])
+        for h in range(horizon):
+            known[order + h] = c + phi @ known[h:order + h][::-1]
+            if h:
+                psi[order - 1 + h] = phi @ psi[h - 1:order - 1 + h][::-1]
+        point, width = known[order:], Z80 * sigma * np.sqrt(np.cumsum(psi[order - 1:] ** 2))
+        return Forecast(point, point - width, point + width, "Autoreg")
+    return fit
+
+
 def _fourier(t: np.ndarray, period: float, order: int) -> np.ndarray:
     k = np.arange(1, order + 1)
     ang = 2.0 * np.pi * np.outer(t, k) / period

@@ -9,6 +9,7 @@ from fleetcast.catalog import select_pairs
 from fleetcast.operators import forecast as fc
 from fleetcast.operators import registry as reg
 from fleetcast.operators import series
+from fleetcast.operators.models import autoreg_of_order
 from fleetcast.plans.series import prepared_series
 from fleetcast.session import new_work_dir
 from fleetcast.sources.registry import read_registry
@@ -64,6 +65,29 @@ def per_host_model_selection(spark: SparkSession, data_dir: str, horizon: int =
     return fc.select_models(fc.model_backtest(split, horizon))
 
 
+def forecast_accuracy_by_model(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON) -> DataFrame:
+    """Mean back-test error per provider, metric and model, to judge which model the registry should select."""
+    split = series.holdout_split(prepared_series(spark, data_dir), horizon)
+    return fc.model_accuracy(fc.model_backtest(split, horizon))
+
+
+def autoreg_order_p_forecast(spark: SparkSession, data_dir: str, order: int = 12, horizon: int = fc.HORIZON) -> DataFrame:
+    """Autoregression on the last hour of every prepared series, which follows more than a decay to the mean."""
+    return fc.grouped_forecast(prepared_series(spark, data_dir), autoreg_of_order(order), horizon)
+
+
+def service_load_forecast(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON) -> DataFrame:
+    """Next-day load of each pod service in fully used pods; single pods come and go too fast to be forecast."""
+    load = fc.service_load(prepared_series(spark, data_dir, pairs=[("pod", "cpu"), ("pod", "memory")]))
+    return fc.autoreg_forecast(load, horizon).drop("provider").withColumnRenamed("host_id", "service").select(
+        "service", "metric", "timestamp", "predict_value", "predict_min", "predict_max", "model")
+
+
+def filesystem_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each VM host's file system will be full, by the trend of its daily peaks."""
+    return fc.fill_time(prepared_series(spark, data_dir, pairs=[("vm", "filesystem")]))
+
+
 def host_cpu_next_day(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON,
                       capacity: float = DEFAULT_CPU_CAPACITY) -> DataFrame:
     """Next-day CPU need of every VM host from a first-order autoregression."""
@@ -192,3 +216,21 @@ SELECT provider, metric, host_id, model, count(*) AS n_eval, avg(abs(predict_val
        avg(CASE WHEN actual <> 0 THEN abs(predict_value - actual) / abs(actual) * 100 END) AS mape,
        avg(CASE WHEN actual >= predict_min AND actual <= predict_max THEN 1.0 ELSE 0.0 END) AS coverage
 FROM scored GROUP BY provider, metric, host_id, model"""
+
+SERVICE_LOAD_FORECAST_SQL = f"""WITH {prepared_cte([("pod", "cpu"), ("pod", "memory")])},
+named AS (SELECT *, string_split(host_id, '-') AS parts FROM prepared),
+load AS (SELECT provider, metric, CASE WHEN len(parts) < 3 THEN host_id ELSE array_to_string(parts[:-3], '-') END AS host_id,
+      "timestamp", sum(value) / 100 AS value FROM named GROUP BY ALL),
+times AS (SELECT provider, metric, host_id, unnest(generate_series(min("timestamp"), max("timestamp"), INTERVAL 5 MINUTE)) AS "timestamp"
+      FROM load GROUP BY provider, metric, host_id),
+loads AS (SELECT provider, metric, host_id, "timestamp", coalesce(value, 0) AS value
+      FROM times LEFT JOIN load USING (provider, metric, host_id, "timestamp")),
+{_autoreg_fit_sql('loads')}, {_autoreg_rows_sql()}
+SELECT host_id AS service, metric, "timestamp", predict_value, predict_min, predict_max, model FROM fc"""
+
+FILESYSTEM_FILL_FORECAST_SQL = f"""WITH {prepared_cte([("vm", "filesystem")])},
+peaks AS (SELECT host_id, CAST("timestamp" AS DATE) - DATE '2026-01-01' AS day, max(value) AS peak FROM prepared GROUP BY ALL),
+line AS (SELECT host_id, count(*) AS n_days, CASE WHEN count(*) > 1 THEN regr_slope(peak, day) END AS slope,
+      CASE WHEN count(*) > 1 THEN regr_intercept(peak, day) + regr_slope(peak, day) * max(day) ELSE max(peak) END AS level
+      FROM peaks GROUP BY host_id)
+SELECT *, CASE WHEN level >= 100 THEN 0 WHEN slope >= 0.001 THEN (100 - level) / slope END AS days_to_full FROM line"""

@@ -103,6 +103,16 @@ def fleet_capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.capacity_rollup(rightsize_observed_peak(spark, data_dir), read_instance_spec(spark, data_dir))
 
 
+def capacity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed peak and the capacity it calls for per machine, resource and day, to see recommendations drift."""
+    return cap.daily_recommendations(clean_trace(spark, data_dir), instance_capacity(spark, data_dir))
+
+
+def fleet_concurrent_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What pooling would save: the fleet's highest demand in one hour against the sum of all machines' peaks."""
+    return cap.concurrent_peak(clean_trace(spark, data_dir), instance_capacity(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the queries above.
 # ---------------------------------------------------------------------------------------------
@@ -212,3 +222,23 @@ SELECT *, CASE WHEN total_capacity <> 0 THEN total_recommended / total_capacity
 STREAMING_TRACE_PEAK_SQL = f"""WITH {CLEAN_TRACE_CTE.split('clean AS')[0].rstrip().rstrip(',')}
 SELECT machine_id, max(cpu_util_percent) AS max_cpu, max(mem_util_percent) AS max_mem, max(net_in) AS max_net_in,
        max(net_out) AS max_net_out, max(time_stamp) AS last_time_stamp, count(*) AS n_rows FROM r GROUP BY machine_id"""
+
+_USE_CTE = f"""{CLEAN_TRACE_CTE}, {CAPACITY_CTE},
+used AS (SELECT machine_id, ts, 'cpuRes' AS resource, cpu_util_percent AS v FROM clean
+      UNION ALL SELECT machine_id, ts, 'memory', mem_util_percent FROM clean
+      UNION ALL SELECT machine_id, ts, 'network', coalesce((net_in + net_out) / 2, net_in, net_out) FROM clean)"""
+
+CAPACITY_TREND_SQL = f"""WITH {_USE_CTE},
+days AS (SELECT machine_id, resource, CAST(ts AS DATE) AS day, max(v) AS peak_percent FROM used WHERE v IS NOT NULL GROUP BY ALL),
+sized AS (SELECT days.*, capacity, peak_percent / 100 * capacity AS recommended FROM days LEFT JOIN cap USING (machine_id, resource))
+SELECT machine_id, resource, day, capacity, peak_percent, recommended,
+       recommended - lag(recommended) OVER (PARTITION BY machine_id, resource ORDER BY day) AS change FROM sized"""
+
+#: Without ``peak_hour``, which may be any of the hours that reach the peak.
+FLEET_CONCURRENT_PEAK_SQL = f"""WITH {_USE_CTE},
+demand AS (SELECT machine_id, resource, date_trunc('hour', ts) AS hour, max(v) / 100 * any_value(capacity) AS d
+      FROM used JOIN cap USING (machine_id, resource) WHERE v IS NOT NULL AND capacity IS NOT NULL GROUP BY ALL),
+own AS (SELECT resource, count(*) AS n_machines, sum(p) AS sum_of_peaks
+      FROM (SELECT resource, machine_id, max(d) AS p FROM demand GROUP BY ALL) GROUP BY resource),
+pooled AS (SELECT resource, max(t) AS concurrent_peak FROM (SELECT resource, hour, sum(d) AS t FROM demand GROUP BY ALL) GROUP BY resource)
+SELECT resource, n_machines, sum_of_peaks, concurrent_peak, concurrent_peak / nullif(sum_of_peaks, 0) AS ratio FROM own JOIN pooled USING (resource)"""

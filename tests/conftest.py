@@ -11,7 +11,7 @@ import pytest
 from fleetcast.session import build_session
 
 PROJECT_TABLES = ("cpu_usage", "memory_usage", "network_usage", "diskio_usage", "filesystem_usage", "pod_usage",
-                  "algorithm_registry", "machine_usage", "instance_spec")
+                  "algorithm_registry", "machine_usage", "instance_spec", "seasonality_runs")
 
 
 def data_root() -> str:
