@@ -9,6 +9,9 @@ document do not make its lines boilerplate.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +28,20 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(F.lower(line), r"[^ ]*[0-9@][^ ]*", "<*>")
 
 
+def _single_spaced(line: Column) -> Column:
+    """The line without white space at its ends and with one space for each run inside; most lines need no rewriting."""
+    line = F.btrim(line, F.lit(" \t\r\u000b\u000c"))
+    uneven = [F.contains(line, F.lit(gap)) for gap in ("  ", "\t", "\r", "\u000b", "\u000c")]
+    return F.when(reduce(or_, uneven), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+
+
 def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
     """(row, copy, line_no, line, leaf) of all lines with enough tokens, which single spaces separate.
 
     Only the leading tokens are masked here: most lines share their leaf with no other and need no more.
     """
     lines = docs.select("row", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\u000c")))
+    lines = lines.withColumn("line", _single_spaced(F.col("line")))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
     return lines.withColumn("spaces", spaces).where(F.col("spaces") >= min_tokens - 1).withColumn(
         "leaf", F.xxhash64("spaces", _masked(F.substring_index("line", " ", DEPTH)))).drop("spaces")

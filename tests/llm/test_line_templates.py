@@ -17,3 +17,13 @@ def test_templates_recurring_across_documents_go(spark):
     assert all("Page" not in r["text"] for r in found if r["n_dropped"]) and all(r["text"].endswith("short\nyes no") for r in found if r["n_dropped"])
     assert dropped[10] == dropped[11] == dropped[20] == dropped[None] == 0
     assert drop_recurring_lines(frame.drop("row").limit(0)).count() == 0
+
+
+def kept_texts(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in drop_recurring_lines(frame).orderBy("doc_id").collect()]
+
+
+def test_any_white_space_separates_tokens(spark):
+    same = ["name of the\tfirst column", "name  of the first column", " name\tof\tthe\tfirst\tcolumn\r", "name of the first column"]
+    assert kept_texts(spark, [f"{'abcd'[i]}\n{line}" for i, line in enumerate(same)]) == [f"a\n{same[0]}", "b", "c", "d"]
