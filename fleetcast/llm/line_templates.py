@@ -3,7 +3,7 @@
 Lines are parsed by a tree of fixed depth: the number of tokens, then the leading tokens, with
 fields that hold digits or addresses as wildcards. In each leaf the commonest line is the template;
 a line that agrees with it in most positions belongs to it and its other tokens are variable fields.
-Any other line is a template of its own. Documents with equal texts count as one, so copies of a
+Any other line is a template of its own, as is a line of very few tokens. Documents with equal texts count as one, so copies of a
 document do not make its lines boilerplate.
 """
 
@@ -36,15 +36,17 @@ def _single_spaced(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
-    """(row, copy, line_no, line, leaf) of all lines with enough tokens, which single spaces separate.
+    """(row, copy, line_no, line, short, leaf) of all lines that are not blank; single spaces separate tokens.
 
-    Only the leading tokens are masked here: most lines share their leaf with no other and need no more.
+    Only the leading tokens are masked here: most lines share their leaf with no other and need no more. A line of
+    fewer than ``min_tokens`` tokens is short: it has too few to tell fields from wording, so its leaf holds only its equals.
     """
     lines = docs.select("row", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", _single_spaced(F.col("line")))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
-    return lines.withColumn("spaces", spaces).where(F.col("spaces") >= min_tokens - 1).withColumn(
-        "leaf", F.xxhash64("spaces", _masked(F.substring_index("line", " ", DEPTH)))).drop("spaces")
+    lines = lines.where("line <> ''").withColumn("spaces", spaces).withColumn("short", F.col("spaces") < min_tokens - 1)
+    leading = F.when(F.col("short"), F.lower("line")).otherwise(_masked(F.substring_index("line", " ", DEPTH)))
+    return lines.withColumn("leaf", F.xxhash64("spaces", leading)).drop("spaces")
 
 
 def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> DataFrame:
@@ -54,7 +56,8 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> Dat
     leaves = space.keep(lines.select("leaf", "copy").distinct().groupBy("leaf").agg(F.count("*").alias("copies")).where(
         F.col("copies") >= min_documents).select("leaf"), "leaves")
     shared = space.keep(lines.join(leaves, "leaf").select(
-        "row", "copy", "line_no", "leaf", F.split(_masked(F.col("line")), " ").alias("tokens")), "lines")
+        "row", "copy", "line_no", "leaf", F.when(F.col("short"), F.array(F.lower("line"))).otherwise(
+            F.split(_masked(F.col("line")), " ")).alias("tokens")), "lines")
     forms = shared.groupBy("leaf", "tokens").agg(F.count("*").alias("n"))
     templates = forms.groupBy("leaf").agg(F.max_by("tokens", F.struct("n", F.xxhash64("tokens"))).alias("template"))
     same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda equal: equal))
@@ -66,11 +69,11 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> Dat
         F.collect_set("line_no").alias("dropped"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, min_tokens: int = 4) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 2, min_tokens: int = 4) -> DataFrame:
     """The rows of ``docs`` without lines whose template occurs in ``min_documents`` different texts or more.
 
     The first document keeps its line, so nothing vanishes from the corpus. Lines of fewer than ``min_tokens`` tokens
-    stay. Adds ``n_lines`` (before) and ``n_dropped``; other columns keep their values. A null text stays null, with
+    recur only if they are equal but for case; blank lines stay. Adds ``n_lines`` (before) and ``n_dropped``; other columns keep their values. A null text stays null, with
     no lines; a repeated row is treated like the row it repeats.
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text",

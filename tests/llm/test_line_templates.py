@@ -13,8 +13,8 @@ def test_templates_recurring_across_documents_go(spark):
     found = drop_recurring_lines(frame).collect()
     assert len(found) == len(rows)
     dropped = {r["doc_id"]: r["n_dropped"] for r in found}
-    assert sorted(dropped[i] for i in range(5)) == [0, 1, 1, 1, 1]
-    assert all("Page" not in r["text"] for r in found if r["n_dropped"]) and all(r["text"].endswith("short\nyes no") for r in found if r["n_dropped"])
+    assert sorted(dropped[i] for i in range(5)) == [0, 3, 3, 3, 3]
+    assert all("Page" not in r["text"] and r["text"].endswith("stay") for r in found if r["n_dropped"])
     assert dropped[10] == dropped[11] == dropped[20] == dropped[None] == 0
     assert drop_recurring_lines(frame.drop("row").limit(0)).count() == 0
 
@@ -27,3 +27,9 @@ def kept_texts(spark, texts):
 def test_any_white_space_separates_tokens(spark):
     same = ["name of the\tfirst column", "name  of the first column", " name\tof\tthe\tfirst\tcolumn\r", "name of the first column"]
     assert kept_texts(spark, [f"{'abcd'[i]}\n{line}" for i, line in enumerate(same)]) == [f"a\n{same[0]}", "b", "c", "d"]
+
+
+def test_two_texts_are_enough_and_short_lines_recur_exactly(spark):
+    passage = " ".join(f"word{'abcdefgh'[i % 8]}{'xyz' * (i % 5)}" for i in range(60))
+    found = kept_texts(spark, [f"one\n{passage}\n\nAll rights reserved.\nRoom 7", f"two\n{passage}\n\nall rights reserved.\nRoom 8"])
+    assert found == [f"one\n{passage}\n\nAll rights reserved.\nRoom 7", "two\n\nRoom 8"]
