@@ -1,9 +1,11 @@
 """Removal of lines that follow a template recurring across documents.
 
 Lines are parsed by a tree of fixed depth: the number of tokens, then the leading tokens, with
-fields that hold digits or addresses as wildcards. In each leaf the commonest line is the template;
-a line that agrees with it in most positions belongs to it and its other tokens are variable fields.
-Any other line is a template of its own, as is a line of very few tokens. Documents with equal texts count as one, so copies of a
+fields that hold digits or addresses as wildcards. Lines of a leaf that agree in most positions follow
+one template, and their other tokens are variable fields. A leaf can hold any number of templates. Lines
+that agree must be equal in one of a few parts, so only lines with an equal part are compared, each with the
+commonest ones first; what follows none of these is compared again with the next commonest.
+A line of very few tokens is a template of its own. Documents with equal texts count as one, so copies of a
 document do not make its lines boilerplate.
 """
 
@@ -12,15 +14,20 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcast.llm.components import component_roots
 from fleetcast.llm.storage import Workspace
 
 #: Leading tokens that choose the leaf.
 DEPTH = 3
-#: Share of positions in which a line must agree with its leaf's template.
+#: Share of positions in which lines of one template agree.
 AGREEMENT = 0.7
+#: Commonest forms with an equal part that the others are compared with first; each further step takes four times as many.
+FIRST_COMPARED = 16
+#: Spark cuts such lists before it shuffles them only up to this length.
+MOST_COMPARED = 1000
 
 
 def _masked(line: Column) -> Column:
@@ -49,6 +56,45 @@ def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64("spaces", leading)).drop("spaces")
 
 
+def _parts(leaf: Column, tokens: Column) -> Column:
+    """Hashes of the parts of a form, of which any form that agrees with it has at least one too.
+
+    The tokens after the leading ones are cut into one part more than there may be differences.
+    """
+    rest, differences = F.size(tokens) - DEPTH, (F.size(tokens) - F.ceil(AGREEMENT * F.size(tokens))).cast("int")
+    border = lambda i: F.floor(i * rest / (differences + 1)).cast("int")
+    return F.when(rest <= differences, F.array(leaf)).otherwise(F.transform(
+        F.sequence(F.lit(0), differences), lambda i: F.xxhash64(leaf, i, F.slice(tokens, border(i) + DEPTH + 1, border(i + 1) - border(i)))))
+
+
+def _templates(lines: DataFrame, space: Workspace) -> DataFrame:
+    """(node, root): for each form that agrees with others, but for one of them, the form that names their template."""
+    forms = space.keep(lines.groupBy("form").agg(
+        F.count("*").alias("n"), F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens")).where("size(tokens) > 1"), "forms")
+    tokens = forms.select("form", "tokens")
+    # Smaller ranks are commoner forms.
+    open_ = forms.select("form", F.struct((-F.col("n")).alias("n"), "form").alias("rank"), F.explode(_parts(F.col("leaf"), F.col("tokens"))).alias("part"))
+    links, step, compared = None, 0, FIRST_COMPARED
+    while True:
+        shared = open_.groupBy("part").agg(F.count("*").alias("forms")).where("forms > 1").select("part")
+        open_ = space.keep(open_.join(shared, "part"), f"open-{step}")
+        if open_.isEmpty():
+            break
+        first = space.keep(open_.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("rank"))).where(
+            F.col("place") <= compared).select("part", F.col("form").alias("other"), F.col("rank").alias("before")), f"first-{step}")
+        pairs = open_.join(first, "part").where("before < rank").select("form", "other").distinct()
+        both = pairs.join(tokens, "form").join(tokens.select(F.col("form").alias("other"), F.col("tokens").alias("others")), "other")
+        same = F.size(F.filter(F.zip_with("tokens", "others", lambda a, b: a == b), lambda equal: equal))
+        found = space.keep(both.where(same >= AGREEMENT * F.size("tokens")).select(F.col("form").alias("a"), F.col("other").alias("b")), f"links-{step}")
+        links = found if links is None else links.union(found)
+        open_ = open_.join(found.select(F.col("a").alias("form")).distinct(), "form", "left_anti").join(
+            first.select("part", F.col("other").alias("form")), ["part", "form"], "left_anti")
+        step, compared = step + 1, min(4 * compared, MOST_COMPARED)
+    if links is None:
+        return forms.limit(0).select(F.col("form").alias("node"), F.col("form").alias("root"))
+    return component_roots(links, space, "templates")
+
+
 def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> DataFrame:
     """(row, dropped): numbers of the lines to drop from each row of (row, text)."""
     space = Workspace(docs.sparkSession, "line-templates")
@@ -57,12 +103,10 @@ def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> Dat
         F.col("copies") >= min_documents).select("leaf"), "leaves")
     shared = space.keep(lines.join(leaves, "leaf").select(
         "row", "copy", "line_no", "leaf", F.when(F.col("short"), F.array(F.lower("line"))).otherwise(
-            F.split(_masked(F.col("line")), " ")).alias("tokens")), "lines")
-    forms = shared.groupBy("leaf", "tokens").agg(F.count("*").alias("n"))
-    templates = forms.groupBy("leaf").agg(F.max_by("tokens", F.struct("n", F.xxhash64("tokens"))).alias("template"))
-    same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda equal: equal))
-    parsed = space.keep(shared.join(templates, "leaf").select("row", "copy", "line_no", F.when(
-        same >= AGREEMENT * F.size("tokens"), F.col("leaf")).otherwise(F.xxhash64("tokens")).alias("template")), "parsed")
+            F.split(_masked(F.col("line")), " ")).alias("tokens")).withColumn("form", F.xxhash64("leaf", "tokens")), "lines")
+    templates = _templates(shared, space)
+    parsed = space.keep(shared.join(templates, F.col("form") == F.col("node"), "left").select(
+        "row", "copy", "line_no", F.coalesce("root", "form").alias("template")), "parsed")
     recurring = parsed.groupBy("template", "copy").agg(F.min("row").alias("row")).groupBy("template").agg(
         F.count("*").alias("copies"), F.min("row").alias("first")).where(F.col("copies") >= min_documents)
     return parsed.join(recurring, "template").where(F.col("row") != F.col("first")).groupBy("row").agg(

@@ -1,5 +1,10 @@
 """Recurring lines on small documents made up for the test."""
 
+import random
+
+from pyspark.sql import functions as F
+
+from fleetcast.llm import line_templates
 from fleetcast.llm.line_templates import drop_recurring_lines
 
 
@@ -33,3 +38,27 @@ def test_two_texts_are_enough_and_short_lines_recur_exactly(spark):
     passage = " ".join(f"word{'abcdefgh'[i % 8]}{'xyz' * (i % 5)}" for i in range(60))
     found = kept_texts(spark, [f"one\n{passage}\n\nAll rights reserved.\nRoom 7", f"two\n{passage}\n\nall rights reserved.\nRoom 8"])
     assert found == [f"one\n{passage}\n\nAll rights reserved.\nRoom 7", "two\n\nRoom 8"]
+
+
+def test_a_leaf_holds_many_templates(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "FIRST_COMPARED", 1)
+    names = ["anna", "bert", "cleo", "dora"]
+    families = ["this page was written by {} for all readers", "this page was last printed under {} in spring",
+                "this page was never seen before {} came home", "this page was lost when old {} moved away"]
+    texts = [f"{name}\n" + "\n".join(f.format(name) for f in families) + f"\nthis page was {name} {name}x {name}y {name}z {name}q {name}w"
+             for name in names]
+    found = kept_texts(spark, texts)
+    assert found[0] == texts[0] and found[1:] == [f"{t.splitlines()[0]}\n{t.splitlines()[-1]}" for t in texts[1:]]
+
+
+def test_forms_that_agree_share_a_part(spark):
+    rng = random.Random(4)
+    rows = []
+    for size in [*range(3, 40), 90]:
+        one = [f"w{i}" for i in range(size)]
+        for _ in range(5):
+            changed = rng.sample(range(3, size), min(size - 3, int(size - line_templates.AGREEMENT * size)))
+            rows.append((1, one, ["x" if i in changed else w for i, w in enumerate(one)]))
+    parts = [line_templates._parts(F.col("leaf"), F.col(c)) for c in ("a", "b")]
+    frame = spark.createDataFrame(rows, "leaf long, a array<string>, b array<string>")
+    assert frame.where(~F.arrays_overlap(*parts)).count() == 0
