@@ -133,7 +133,7 @@ def _keys(values: np.ndarray, times: np.ndarray, percent: int, light: int) -> np
 
 
 def _signatures(docs: DataFrame, width: int, percent: int, frequent) -> DataFrame:
-    """(doc_id, n_shingles, node, sketch, keys): node is null for an empty set; keys once for the equal sets of a batch."""
+    """(doc_id, copy, n_shingles, node, sketch, keys): copy is the text's hash; node is null for an empty set; keys once for the equal sets of a batch."""
     shingles, counts, list_length = frequent
     shared = docs.sparkSession.sparkContext.broadcast((shingles, counts, _light_boundary(percent, list_length)))
 
@@ -152,13 +152,13 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent) -> DataFram
                         for a, b, new in zip(bounds[:-1].tolist(), bounds[1:].tolist(), fresh.tolist())]
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(first, end - first), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
+                    batch.column("doc_id").slice(first, end - first), batch.column("copy").slice(first, end - first), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
                     _sketches(values, bounds),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["doc_id", "n_shingles", "node", "sketch", "keys"])
+                    ["doc_id", "copy", "n_shingles", "node", "sketch", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, node long, sketch array<long>, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        sign, "doc_id long, copy long, n_shingles long, node long, sketch array<long>, keys array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -264,6 +264,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     included. Repeated rows are kept, a null doc_id counts only if no other of its group has an id, and
     other columns are ignored. ``percent`` lies between 51 and 100.
     """
+    placed = _placed(docs, width, percent)
+    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return placed.join(smallest, "root", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, copy, n_shingles, root) for each row: copy is the text's hash, root the same in a whole group and null without words."""
     if not 51 <= percent <= 100:
         raise ValueError("percent must lie between 51 and 100")
     spark = docs.sparkSession
@@ -304,18 +312,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = links.union(_block_links(crowd, sets, percent, space))
 
     roots = component_roots(links, space, "links")
-    placed = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    return signed.select("doc_id", "copy", "n_shingles", "node").join(roots, "node", "left").select(
+        "doc_id", "copy", "n_shingles", F.coalesce("root", "node").alias("root"))
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that are no near duplicate of a row with a smaller doc_id, each id once.
+    """One row of each group of near duplicates: the one with the smallest doc_id, a null one only if no other has an id.
 
-    Rows with a null doc_id stay. Among repeated rows of one doc_id any one stays.
+    Rows count by doc_id and text, so an id that two different texts share loses only the text that is a copy. Of repeated
+    rows any one stays. Texts without words are no copies of each other; only repeated rows with an id go.
     """
-    groups = near_duplicate_groups(docs, width, percent)
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _placed(docs, width, percent).groupBy("doc_id", "copy").agg(F.count("*").alias("n"), F.min("root").alias("root"))
+    firsts = rows.where("root is not null").groupBy("root").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "copy")).alias("first"))
+    kept = Workspace(docs.sparkSession, "distinct-documents").keep(rows.join(firsts, "root", "left").where(
+        "root is null or (doc_id <=> first.doc_id and copy = first.copy)").select(
+        F.struct("doc_id", "copy").alias("row"), F.expr("n > 1 and (doc_id is not null or root is not null)").alias("repeated")), "kept")
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy")).alias("row"))
+    single = keyed.join(kept.where("not repeated"), "row", "left_semi")
+    return single.union(keyed.join(kept.where("repeated"), "row", "left_semi").dropDuplicates(["row"]).select(single.columns)).select("doc.*")

@@ -75,3 +75,11 @@ def test_empty_table_and_kept_rows(spark):
     kept = keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, None}
+
+
+def test_rows_are_kept_by_id_and_text(spark):
+    text, other = "some words that are long enough to make several shingles of five", "quite another text with its own words that no one has copied"
+    unnamed = "a third text whose rows have no id at all but equal words"
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, unnamed), (None, unnamed), (3, None), (3, None), (None, None), (None, None)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (2, other), (None, unnamed), (3, None), (None, None), (None, None)], key=str)
