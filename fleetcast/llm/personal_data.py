@@ -26,7 +26,9 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Only looked at, so that a number can begin inside a run that turns out to be none.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+_TOKEN_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -65,6 +67,21 @@ def _emails(text: str):
         at = text.find("@", max(at + 1, free))
 
 
+def _accounts(text: str):
+    """Account numbers: capitals and digits may follow one, so the longest run of whole tokens whose checksum holds counts."""
+    free = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < free:
+            continue
+        ends = [e.start() for e in _TOKEN_END.finditer(text, m.start(), m.end(1) + 1) if e.start() <= m.end(1)]
+        for end in reversed(ends):
+            account = text[m.start():end].replace(" ", "")
+            if len(account) >= 15 and mod97(account):
+                yield m.start(), end
+                free = end
+                break
+
+
 def _proposals(text: str):
     """(kind, start, end, confirmed by a checksum) of every span that passes its own test."""
     if "@" in text:
@@ -82,9 +99,8 @@ def _proposals(text: str):
         for m in _PHONE.finditer(text):
             if 9 <= len(_NOT_DIGITS.sub("", m[0])) <= 15:
                 yield "phone", m.start(), m.end(), False
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end(), True
+    for start, end in _accounts(text):
+        yield "iban", start, end, True
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end(), False
 

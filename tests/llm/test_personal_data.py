@@ -33,6 +33,15 @@ def test_context_decides_about_national_ids_and_checksums_about_accounts():
     assert "iban" in kinds and "iban" not in [s[2] for s in find_spans("to DE88 3704 0044 0532 0130 00 now")]
 
 
+def test_account_numbers_end_where_their_checksum_holds():
+    number = "DE89 3704 0044 0532 0130 00"
+    for before, own, after in [("IBAN ", number, " BIC COBADEFFXXX"), ("", number.replace(" ", ""), " 50 EUR"), ("", number, ""),
+                               ("AB12 3456 7890 1234 ", number, " TO PAY 7"), ("", number, " " + "A1 " * 30), ("", number, ".")]:
+        found = [s[:2] for s in find_spans(before + own + after) if s[2] == "iban"]
+        assert found == [(len(before), len(before + own))], before + own + after
+    assert not [s for s in find_spans(number.replace(" ", "") + "7 EUR") if s[2] == "iban"]
+
+
 def test_table(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "mail é@ a@b.cd, 10.0.0.1", 5), (None, "9" * 200_000, 5), (3, "mail é@ a@b.cd, 10.0.0.1", 5)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans int")
