@@ -24,7 +24,7 @@ NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 SAMPLE_DOCUMENTS = 1500
 STEPS = 4
 MAX_PIECE = 12
-#: Longer words are scored in parts of so many bytes.
+#: Longer words are learned and scored in parts of at most so many bytes.
 MAX_WORD = 32
 #: Probability of a byte that no piece covers, in every language.
 UNKNOWN_BYTE = 1e-7
@@ -40,6 +40,18 @@ def read_pieces(path: str) -> list[bytes]:
     return sorted(t for t in tokens if 0 < len(t) <= MAX_PIECE and not set(t) & set(NOT_LETTERS))
 
 
+def word_parts(word: bytes) -> list[bytes]:
+    """The word in parts of at most ``MAX_WORD`` bytes, cut between characters. Some languages write whole sentences as one word."""
+    parts, at = [], 0
+    while len(word) - at > MAX_WORD:
+        # The bytes of a character after its first are 10xxxxxx, three at most.
+        end = at + MAX_WORD
+        end -= next((k for k in range(4) if word[end - k] & 0xC0 != 0x80), 0)
+        parts.append(word[at:end])
+        at = end
+    return [*parts, word[at:]]
+
+
 def _piece_hashes(table: np.ndarray, end: int, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes before column ``end`` in every row."""
     value = np.zeros(len(table), np.uint64)
@@ -84,7 +96,7 @@ class PieceModel:
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """Logarithm of each word's probability in each language, over all of its segmentations."""
         out = np.zeros((len(words), len(self.languages)))
-        parts = [(i, w[k:k + MAX_WORD]) for i, w in enumerate(words) for k in range(0, len(w), MAX_WORD)]
+        parts = [(i, part) for i, w in enumerate(words) for part in word_parts(w)]
         parts.sort(key=lambda p: -len(p[1]))
         for start in range(0, len(parts), 50_000):
             chunk = parts[start:start + 50_000]
@@ -126,9 +138,17 @@ def learn_languages(labelled: DataFrame, pieces: list[bytes]) -> PieceModel | No
         (F.shiftrightunsigned("draw", 1) / float(1 << 63)) * F.col("n") <= 2 * SAMPLE_DOCUMENTS)
     sample = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(
         F.col("place") <= SAMPLE_DOCUMENTS)
-    words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")).where(
-        "word <> '' and octet_length(word) <= " + str(MAX_WORD))
-    counts = space.keep(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
+    words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")).where("word <> ''")
+    whole = space.keep(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "whole-words")
+
+    def cut(batches):
+        for batch in batches:
+            rows = [(lang, part.decode(), n) for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)) for part in word_parts(word.encode())]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.string()),
+                                              pa.array([r[2] for r in rows], pa.int64())], ["lang", "word", "n"])
+
+    long = F.octet_length("word") > MAX_WORD
+    counts = space.keep(whole.where(~long).union(whole.where(long).mapInArrow(cut, "lang string, word string, n long")), "words")
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     if not languages:
         return None

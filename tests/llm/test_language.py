@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from fleetcast.llm.language import UNDETERMINED, UNKNOWN_BYTE, PieceModel, learn_languages, predict_language
+from fleetcast.llm.language import MAX_WORD, UNDETERMINED, UNKNOWN_BYTE, PieceModel, learn_languages, predict_language, word_parts
 
 PIECES = sorted(p.encode() for p in ["a", "b", "ab", "ba", "é", "la", "lo", "ki", "ka", "ru", "shi", "un", "en", "der", "ich"])
 
@@ -48,3 +48,17 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(found[i]["lang_pred"] == UNDETERMINED for i in (1000, 1001, 1002)) and found[None]["lang_pred"] == "q"
     assert learn_languages(frame.limit(0), PIECES) is None
     assert {r["lang_pred"] for r in predict_language(frame, None).collect()} == {UNDETERMINED}
+
+
+def test_languages_without_spaces_are_learned(spark):
+    rng = random.Random(2)
+    letters = {"s": "天地人你我他大小上下", "t": "กขคงจฉชซฌญ", "p": "abdelo"}
+    pieces = sorted({c.encode() for own in letters.values() for c in own})
+    rows = [(i, "".join(rng.choices(letters["stp"[i % 3]], k=rng.randrange(40, 90))), "stp"[i % 3]) for i in range(90)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(frame, pieces)
+    assert model.languages == ["p", "s", "t"]
+    assert all(r["lang_pred"] == r["lang"] for r in predict_language(frame, model, ["lang"]).collect())
+    for _, text, _ in rows:
+        parts = word_parts(text.encode())
+        assert "".join(p.decode() for p in parts) == text and all(0 < len(p) <= MAX_WORD for p in parts)
