@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm.contamination import remove_benchmark_text
-from fleetcast.llm.language import UNDETERMINED, learn_languages, predict_language, read_pieces
+from fleetcast.llm.language import UNDETERMINED, has_letters, learn_languages, predict_language, read_pieces
 from fleetcast.llm.mixing import mix_documents
 from fleetcast.llm.near_duplicates import keep_one_of_each_group
 from fleetcast.llm.queries import END_ID
@@ -21,9 +21,15 @@ from fleetcast.llm.token_blocks import read_token_blocks, write_token_blocks
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language (no text or no letters); name the language where it is missing."""
+    """Drop documents in no language (no text or no letters); name the language where it is missing.
+
+    Without any labelled text there is nothing to learn from, and languages stay missing.
+    """
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    predicted = predict_language(docs, learn_languages(docs, pieces), [c for c in docs.columns if c != "doc_id"])
+    model = learn_languages(docs, pieces)
+    if model is None:
+        return docs.where(has_letters("text"))
+    predicted = predict_language(docs, model, [c for c in docs.columns if c != "doc_id"])
     return predicted.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -12,7 +12,7 @@ import base64
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.storage import Workspace
@@ -203,6 +203,11 @@ class _Scorer:
 _scorers: dict[str, _Scorer] = {}
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text column holds a letter of any script; false for null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def predict_language(docs: DataFrame, model: PieceModel | None, extra: list[str] = ()) -> DataFrame:
     """(doc_id, extra columns, lang_pred, score) for each row of ``docs``.
 
@@ -212,8 +217,7 @@ def predict_language(docs: DataFrame, model: PieceModel | None, extra: list[str]
     spark, name = docs.sparkSession, Workspace(docs.sparkSession, "scorer").root
     shared = spark.sparkContext.broadcast(model)
     kept = [F.col(c) for c in extra]
-    lettered = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
-    frame = docs.select(F.col("doc_id").cast("long"), *kept, lettered.alias("_lettered"), F.lower("text").alias("_lower"))
+    frame = docs.select(F.col("doc_id").cast("long"), *kept, has_letters("text").alias("_lettered"), F.lower("text").alias("_lower"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields[:-2])
 
     def predict(batches):

@@ -29,3 +29,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(item not in r["text"] for r in seen["decontamination"])
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(tokens) == len(seen["source_mix"]) > 0
+
+
+def test_a_corpus_without_languages_is_kept(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (None, "天地", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()} == {rows[0], rows[3]}
