@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.contamination import contamination
 from fleetcast.llm.language import learn_languages, predict_language, read_pieces
+from fleetcast.llm.line_cleaning import clean_lines, loses_little, text_measures
 from fleetcast.llm.line_templates import drop_recurring_lines
+from fleetcast.llm.manifest import fold, merkle_manifest, proof_digest, record_digest
 from fleetcast.llm.mixing import mix_amounts
 from fleetcast.llm.near_duplicates import near_duplicate_groups
 from fleetcast.llm.personal_data import personal_data
+from fleetcast.llm.phrases import collocations
 from fleetcast.llm.shards import balanced_shards
 from fleetcast.llm.storage import Workspace, documents
 from fleetcast.llm.token_blocks import read_token_blocks, write_token_blocks
@@ -96,3 +99,38 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_toxicity(docs, labels.where(~_fold(5, 0)))
     return score_toxicity(docs, model).select(
         "doc_id", _fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _lower_ascii(text):
+    """A-Z as a-z; other letters stay."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, capitals, capitals.lower()))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for each document that it belongs to the dataset, checked after a third of the texts was altered.
+
+    The alteration lower-cases A-Z. Proofs stay those of the original rows, so a document whose text really changed fails.
+    """
+    docs = documents(spark, data_dir)
+    fields = lambda text: record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, fields(_lower_ascii(F.col("text"))))
+    rows = docs.select("doc_id", "lang", fields(F.col("text")).alias("digest"), altered.alias("altered"))
+    proofs = merkle_manifest(rows, "lang", ["doc_id"], "digest", ["doc_id", "altered"])
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                         fold(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it is kept: long and varied enough, and mostly made of good lines."""
+    docs = documents(spark, data_dir)
+    judged = docs.select("doc_id", "text", loses_little(F.col("text"), clean_lines(F.col("text"))).alias("good"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return text_measures(judged, ["doc_id", "good"]).withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & F.col("good")).drop("good")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(documents(spark, data_dir))
