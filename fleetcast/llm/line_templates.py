@@ -1,12 +1,13 @@
 """Removal of lines that follow a template recurring across documents.
 
-Lines are parsed by a tree of fixed depth: the number of tokens, then the leading tokens, with
-fields that hold digits or addresses as wildcards. Lines of a leaf that agree in most positions follow
-one template, and their other tokens are variable fields. A leaf can hold any number of templates. Lines
-that agree must be equal in one of a few parts, so only lines with an equal part are compared, each with the
-commonest ones first; what follows none of these is compared again with the next commonest.
-A line of very few tokens is a template of its own. Documents with equal texts count as one, so copies of a
-document do not make its lines boilerplate.
+Lines are parsed by a tree of fixed depth: the number of tokens, then the leading tokens. Fields that hold digits or
+addresses are wildcards from the start. The other variable fields show inside a leaf: a token is wording if
+enough different lines have it in the same place, and a field otherwise. What is left of a line without its fields is its template, so a
+leaf can hold any number of templates, and every line follows exactly one.
+
+Equal lines recur from two different texts on. Where words vary, a template needs more texts and longer lines, since
+"The capital of France" and "The capital of Kenya" say different things. Documents with equal texts count as one, so
+copies of a document do not make its lines boilerplate.
 """
 
 from __future__ import annotations
@@ -14,25 +15,21 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.components import component_roots
 from fleetcast.llm.storage import Workspace
 
 #: Leading tokens that choose the leaf.
 DEPTH = 3
-#: Share of positions in which lines of one template agree.
+#: Share of its tokens that must be wording for a line to follow a template with variable words.
 AGREEMENT = 0.7
-#: Commonest forms with an equal part that the others are compared with first; each further step takes four times as many.
-FIRST_COMPARED = 16
-#: Spark cuts such lists before it shuffles them only up to this length.
-MOST_COMPARED = 1000
 
 
 def _masked(line: Column) -> Column:
     """Lower case, with each field that holds a digit or an address as a wildcard."""
-    return F.regexp_replace(F.lower(line), r"[^ ]*[0-9@][^ ]*", "<*>")
+    lower = F.lower(line)
+    return F.when(line.rlike("[0-9@]"), F.regexp_replace(lower, r"[^ 0-9@]*+[0-9@][^ ]*+", "<*>")).otherwise(lower)
 
 
 def _single_spaced(line: Column) -> Column:
@@ -42,87 +39,62 @@ def _single_spaced(line: Column) -> Column:
     return F.when(reduce(or_, uneven), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
 
 
-def _lines(docs: DataFrame, min_tokens: int) -> DataFrame:
-    """(row, copy, line_no, line, short, leaf) of all lines that are not blank; single spaces separate tokens.
+def _lines(docs: DataFrame, min_tokens: int, varied_tokens: int) -> DataFrame:
+    """(row, copy, line_no, form, leaf, masked) of all lines that are not blank.
 
-    Only the leading tokens are masked here: most lines share their leaf with no other and need no more. A line of
-    fewer than ``min_tokens`` tokens is short: it has too few to tell fields from wording, so its leaf holds only its equals.
+    ``form`` is the same for lines that are equal but for case and masked fields; nothing is masked in lines of fewer than ``min_tokens``
+    tokens. Only lines of ``varied_tokens`` or more have a leaf.
     """
     lines = docs.select("row", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", _single_spaced(F.col("line")))
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
-    lines = lines.where("line <> ''").withColumn("spaces", spaces).withColumn("short", F.col("spaces") < min_tokens - 1)
-    leading = F.when(F.col("short"), F.lower("line")).otherwise(_masked(F.substring_index("line", " ", DEPTH)))
-    return lines.withColumn("leaf", F.xxhash64("spaces", leading)).drop("spaces")
-
-
-def _parts(leaf: Column, tokens: Column) -> Column:
-    """Hashes of the parts of a form, of which any form that agrees with it has at least one too.
-
-    The tokens after the leading ones are cut into one part more than there may be differences.
-    """
-    rest, differences = F.size(tokens) - DEPTH, (F.size(tokens) - F.ceil(AGREEMENT * F.size(tokens))).cast("int")
-    border = lambda i: F.floor(i * rest / (differences + 1)).cast("int")
-    return F.when(rest <= differences, F.array(leaf)).otherwise(F.transform(
-        F.sequence(F.lit(0), differences), lambda i: F.xxhash64(leaf, i, F.slice(tokens, border(i) + DEPTH + 1, border(i + 1) - border(i)))))
-
-
-def _templates(lines: DataFrame, space: Workspace) -> DataFrame:
-    """(node, root): for each form that agrees with others, but for one of them, the form that names their template."""
-    forms = space.keep(lines.groupBy("form").agg(
-        F.count("*").alias("n"), F.first("leaf").alias("leaf"), F.first("tokens").alias("tokens")).where("size(tokens) > 1"), "forms")
-    tokens = forms.select("form", "tokens")
-    # Smaller ranks are commoner forms.
-    open_ = forms.select("form", F.struct((-F.col("n")).alias("n"), "form").alias("rank"), F.explode(_parts(F.col("leaf"), F.col("tokens"))).alias("part"))
-    links, step, compared = None, 0, FIRST_COMPARED
-    while True:
-        shared = open_.groupBy("part").agg(F.count("*").alias("forms")).where("forms > 1").select("part")
-        open_ = space.keep(open_.join(shared, "part"), f"open-{step}")
-        if open_.isEmpty():
-            break
-        first = space.keep(open_.withColumn("place", F.row_number().over(Window.partitionBy("part").orderBy("rank"))).where(
-            F.col("place") <= compared).select("part", F.col("form").alias("other"), F.col("rank").alias("before")), f"first-{step}")
-        pairs = open_.join(first, "part").where("before < rank").select("form", "other").distinct()
-        both = pairs.join(tokens, "form").join(tokens.select(F.col("form").alias("other"), F.col("tokens").alias("others")), "other")
-        same = F.size(F.filter(F.zip_with("tokens", "others", lambda a, b: a == b), lambda equal: equal))
-        found = space.keep(both.where(same >= AGREEMENT * F.size("tokens")).select(F.col("form").alias("a"), F.col("other").alias("b")), f"links-{step}")
-        links = found if links is None else links.union(found)
-        open_ = open_.join(found.select(F.col("a").alias("form")).distinct(), "form", "left_anti").join(
-            first.select("part", F.col("other").alias("form")), ["part", "form"], "left_anti")
-        step, compared = step + 1, min(4 * compared, MOST_COMPARED)
-    if links is None:
-        return forms.limit(0).select(F.col("form").alias("node"), F.col("form").alias("root"))
-    return component_roots(links, space, "templates")
-
-
-def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int) -> DataFrame:
+    lines = lines.withColumn("line", _single_spaced(F.col("line"))).where("line <> ''").withColumn(
+        "spaces", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))))
+    lines = lines.withColumn("masked", F.when(F.col("spaces") < min_tokens - 1, F.lower("line")).otherwise(_masked(F.col("line"))))
+    return lines.select("row", "copy", "line_no", F.xxhash64("masked", "spaces").alias("form"), F.when(
+        F.col("spaces") >= varied_tokens - 1, F.xxhash64("spaces", F.substring_index("masked", " ", DEPTH))).alias("leaf"), "masked")
+
+
+def _templates(docs: DataFrame, lines: DataFrame, space: Workspace, min_tokens: int, varied_documents: int, varied_tokens: int) -> DataFrame:
+    """(form, template) of the forms whose wording enough different lines of their leaf share."""
+    leaves = lines.where("leaf is not null").select("leaf", "form").distinct().groupBy("leaf").agg(F.count("*").alias("forms")).where(
+        F.col("forms") >= varied_documents).select("leaf")
+    # Texts are read again for the lines of crowded leaves only; each form is then looked at once.
+    forms = _lines(docs, min_tokens, varied_tokens).join(space.keep(leaves, "leaves"), "leaf").groupBy("leaf", "form", "masked").agg(F.lit(1))
+    tokens = space.keep(forms.select("leaf", "form", F.posexplode(F.split("masked", " ")).alias("place", "token")).select(
+        "form", F.xxhash64("leaf", "place", "token").alias("word")), "tokens")
+    wording = tokens.groupBy("word").agg(F.count("*").alias("lines")).where(F.col("lines") >= varied_documents)
+    parsed = tokens.join(wording, "word", "left").groupBy("form").agg(
+        F.count("*").alias("size"), F.count("lines").alias("fixed"), F.bit_xor(F.when(F.col("lines").isNotNull(), F.col("word"))).alias("template"))
+    return parsed.where(F.col("fixed") >= AGREEMENT * F.col("size")).select("form", "template")
+
+
+def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int, varied_documents: int, varied_tokens: int) -> DataFrame:
     """(row, dropped): numbers of the lines to drop from each row of (row, text)."""
     space = Workspace(docs.sparkSession, "line-templates")
-    lines = _lines(docs, min_tokens)
-    leaves = space.keep(lines.select("leaf", "copy").distinct().groupBy("leaf").agg(F.count("*").alias("copies")).where(
-        F.col("copies") >= min_documents).select("leaf"), "leaves")
-    shared = space.keep(lines.join(leaves, "leaf").select(
-        "row", "copy", "line_no", "leaf", F.when(F.col("short"), F.array(F.lower("line"))).otherwise(
-            F.split(_masked(F.col("line")), " ")).alias("tokens")).withColumn("form", F.xxhash64("leaf", "tokens")), "lines")
-    templates = _templates(shared, space)
-    parsed = space.keep(shared.join(templates, F.col("form") == F.col("node"), "left").select(
-        "row", "copy", "line_no", F.coalesce("root", "form").alias("template")), "parsed")
-    recurring = parsed.groupBy("template", "copy").agg(F.min("row").alias("row")).groupBy("template").agg(
-        F.count("*").alias("copies"), F.min("row").alias("first")).where(F.col("copies") >= min_documents)
-    return parsed.join(recurring, "template").where(F.col("row") != F.col("first")).groupBy("row").agg(
+    lines = space.keep(_lines(docs, min_tokens, varied_tokens).drop("masked"), "lines")
+    # One row for each form and text is enough to tell how often it recurs and who has it first.
+    forms = lines.groupBy("form", "copy").agg(F.min("row").alias("row"))
+    equal = forms.groupBy("form").agg(F.count("*").alias("texts"), F.min("row").alias("first")).where(F.col("texts") >= min_documents)
+    members = space.keep(forms.join(_templates(docs, lines, space, min_tokens, varied_documents, varied_tokens), "form"), "members")
+    varied = members.groupBy("template", "copy").agg(F.min("row").alias("row")).groupBy("template").agg(
+        F.count("*").alias("texts"), F.min("row").alias("first")).where(F.col("texts") >= varied_documents)
+    varied = members.select("form", "template").distinct().join(varied, "template").select("form", "first")
+    recurring = equal.select("form", "first").union(varied).groupBy("form").agg(F.min("first").alias("first"))
+    return lines.select("row", "line_no", "form").join(recurring, "form").where(F.col("row") != F.col("first")).groupBy("row").agg(
         F.collect_set("line_no").alias("dropped"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 2, min_tokens: int = 4) -> DataFrame:
-    """The rows of ``docs`` without lines whose template occurs in ``min_documents`` different texts or more.
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 2, min_tokens: int = 4, varied_documents: int = 10,
+                         varied_tokens: int = 8) -> DataFrame:
+    """The rows of ``docs`` without lines whose template occurs in enough different texts.
 
-    The first document keeps its line, so nothing vanishes from the corpus. Lines of fewer than ``min_tokens`` tokens
-    recur only if they are equal but for case; blank lines stay. Adds ``n_lines`` (before) and ``n_dropped``; other columns keep their values. A null text stays null, with
-    no lines; a repeated row is treated like the row it repeats.
+    Lines that are equal but for case and for fields with digits or addresses go from ``min_documents`` texts on. Lines in which other words vary
+    go from ``varied_documents`` texts on, if they have ``varied_tokens`` tokens or more. The first document keeps its line, so nothing vanishes from the corpus.
+    In lines of fewer than ``min_tokens`` tokens only case may differ; blank lines stay. Adds ``n_lines`` (before) and ``n_dropped``; other columns
+    keep their values. A null text stays null, with no lines; a repeated row is treated like the row it repeats.
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text",
                         F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"))
-    dropped = recurring_lines(keyed.select("row", "text"), min_documents, min_tokens)
+    dropped = recurring_lines(keyed.select("row", "text"), min_documents, min_tokens, varied_documents, varied_tokens)
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("dropped", i)), "\n")
     joined = keyed.join(dropped.withColumnRenamed("row", "dropped_row"), F.col("row").eqNullSafe(F.col("dropped_row")), "left")

@@ -1,8 +1,8 @@
 """Recurring lines on small documents made up for the test."""
 
 import random
-
-from pyspark.sql import functions as F
+import re
+from collections import defaultdict
 
 from fleetcast.llm import line_templates
 from fleetcast.llm.line_templates import drop_recurring_lines
@@ -24,9 +24,9 @@ def test_templates_recurring_across_documents_go(spark):
     assert drop_recurring_lines(frame.drop("row").limit(0)).count() == 0
 
 
-def kept_texts(spark, texts):
+def kept_texts(spark, texts, **settings):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return [r["text"] for r in drop_recurring_lines(frame).orderBy("doc_id").collect()]
+    return [r["text"] for r in drop_recurring_lines(frame, **settings).orderBy("doc_id").collect()]
 
 
 def test_any_white_space_separates_tokens(spark):
@@ -40,25 +40,59 @@ def test_two_texts_are_enough_and_short_lines_recur_exactly(spark):
     assert found == [f"one\n{passage}\n\nAll rights reserved.\nRoom 7", "two\n\nRoom 8"]
 
 
-def test_a_leaf_holds_many_templates(spark, monkeypatch):
-    monkeypatch.setattr(line_templates, "FIRST_COMPARED", 1)
+def test_a_leaf_holds_many_templates(spark):
     names = ["anna", "bert", "cleo", "dora"]
     families = ["this page was written by {} for all readers", "this page was last printed under {} in spring",
                 "this page was never seen before {} came home", "this page was lost when old {} moved away"]
     texts = [f"{name}\n" + "\n".join(f.format(name) for f in families) + f"\nthis page was {name} {name}x {name}y {name}z {name}q {name}w"
              for name in names]
-    found = kept_texts(spark, texts)
+    found = kept_texts(spark, texts, varied_documents=4)
     assert found[0] == texts[0] and found[1:] == [f"{t.splitlines()[0]}\n{t.splitlines()[-1]}" for t in texts[1:]]
+    assert kept_texts(spark, texts) == texts
+
+
+def test_short_statements_with_other_words_stay(spark):
+    places = ["France", "Spain", "Kenya", "Peru", "Japan", "Chile", "Ghana", "Nepal", "Malta", "Cuba", "Iran", "Togo"]
+    texts = [f"The capital of {p}\nI was born in {p}\nThe same old line" for p in places]
+    assert kept_texts(spark, texts) == [texts[0]] + [t.rpartition("\n")[0] for t in texts[1:]]
+
+
+def plain(texts, least, varied, varied_tokens):
+    """What stays of each text by the same rules, compared line by line."""
+
+    def form(line):
+        words = line.lower().split()
+        return tuple("<*>" if len(words) >= 4 and re.search("[0-9@]", w) else w for w in words)
+
+    lines = [[form(line) for line in t.split("\n")] for t in texts]
+    leaves = defaultdict(set)
+    for f in {f for t in lines for f in t if len(f) >= varied_tokens}:
+        leaves[len(f), f[:3]].add(f)
+    template = {}
+    for leaf in leaves.values():
+        for f in leaf:
+            fixed = [w if sum(g[i] == w for g in leaf) >= varied else None for i, w in enumerate(f)]
+            if len(f) - fixed.count(None) >= line_templates.AGREEMENT * len(f):
+                template[f] = tuple(fixed)
+    holders = defaultdict(set)
+    for i, t in enumerate(lines):
+        for f in t:
+            if f:
+                holders[f].add(i)
+                if f in template:
+                    holders["varied", template[f]].add(i)
+    copies = lambda holder: len({texts[i] for i in holder})
+    kept = []
+    for i, t in enumerate(lines):
+        firsts = [[min(holders[key]) for key, enough in ((f, least), (("varied", template.get(f)), varied)) if copies(holders.get(key, ())) >= enough] for f in t]
+        kept.append("\n".join(line for line, first in zip(texts[i].split("\n"), firsts) if not first or min(first) == i))
+    return kept
 
 
-def test_forms_that_agree_share_a_part(spark):
-    rng = random.Random(4)
-    rows = []
-    for size in [*range(3, 40), 90]:
-        one = [f"w{i}" for i in range(size)]
-        for _ in range(5):
-            changed = rng.sample(range(3, size), min(size - 3, int(size - line_templates.AGREEMENT * size)))
-            rows.append((1, one, ["x" if i in changed else w for i, w in enumerate(one)]))
-    parts = [line_templates._parts(F.col("leaf"), F.col(c)) for c in ("a", "b")]
-    frame = spark.createDataFrame(rows, "leaf long, a array<string>, b array<string>")
-    assert frame.where(~F.arrays_overlap(*parts)).count() == 0
+def test_equals_plain_comparison(spark):
+    rng = random.Random(8)
+    words = ["the", "The", "a", "b1", "c", "d@e", "f", "ö"]
+    texts = ["\n".join(" ".join(rng.choice(words[:2 + k] if rng.random() < 0.9 else words) for k in range(rng.choice([0, 1, 3, 5, 6])))
+                       for _ in range(rng.randrange(1, 7))) for _ in range(120)]
+    texts += texts[:5] + ["one " * 100_000 + "\nthe the the"]
+    assert kept_texts(spark, texts, varied_documents=4, varied_tokens=5) == plain(texts, 2, 4, 5)
