@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetcast.llm.storage import Workspace
 from fleetcast.llm.words import hash_words, slices
@@ -216,9 +217,9 @@ def predict_language(docs: DataFrame, model: PieceModel | None, extra: list[str]
     """
     spark, name = docs.sparkSession, Workspace(docs.sparkSession, "scorer").root
     shared = spark.sparkContext.broadcast(model)
-    kept = [F.col(c) for c in extra]
+    kept = [F.col(f"`{c}`") for c in extra]
     frame = docs.select(F.col("doc_id").cast("long"), *kept, has_letters("text").alias("_lettered"), F.lower("text").alias("_lower"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields[:-2])
+    schema = T.StructType([*frame.schema.fields[:-2], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def predict(batches):
         if shared.value is not None and name not in _scorers:
@@ -237,4 +238,4 @@ def predict_language(docs: DataFrame, model: PieceModel | None, extra: list[str]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(best, pa.string()), pa.array(score)],
                                                  [*part.schema.names[:-2], "lang_pred", "score"])
 
-    return frame.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return frame.mapInArrow(predict, schema)

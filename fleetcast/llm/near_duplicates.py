@@ -163,7 +163,7 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent) -> DataFram
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(node, shingles) of the wanted documents; a few others may pass the filter, which does no harm."""
-    slot = F.xxhash64("doc_id").bitwiseAND(F.lit(FILTER_BITS - 1))
+    slot = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND(F.lit(FILTER_BITS - 1))
     words = wanted.select(slot.alias("slot")).selectExpr("slot div 64 as word", "shiftleft(1L, cast(slot % 64 as int)) as bit")
     table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)

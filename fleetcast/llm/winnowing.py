@@ -12,7 +12,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.words import _power_tables, mix
@@ -97,8 +97,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def _with_followers(docs: DataFrame) -> DataFrame:
     """Rows in runs of neighbouring doc_ids, each run closed by the first row of the next one (guest = 1).
 
-    The last run is followed by the first row of all. Run borders are quantiles of doc_id, a few for each
-    shuffle partition, so no run grows with the table.
+    The last run is followed by the first row of all. Run borders lie near quantiles of doc_id, a few for each
+    shuffle partition, so no run grows with the table. They need not be ids themselves.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) as doc_id", "text")
@@ -108,16 +108,19 @@ def _with_followers(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("int")
     def run_of(ids: pd.Series) -> pd.Series:
-        known = ids.notna().to_numpy()
-        runs = np.searchsorted(cuts, ids.fillna(0).to_numpy().astype(np.int64), side="right")
-        return pd.Series(np.where(known, runs, 0).astype(np.int32))
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy(), side="right").astype(np.int32))
 
     order = ["doc_id", F.xxhash64("text")]
-    dealt = docs.withColumn("run", run_of("doc_id"))
-    guests = dealt.where(F.col("doc_id").isin(borders)) if borders else dealt.limit(0)
-    first = docs.orderBy(*order).limit(1)
-    rows = dealt.withColumn("guest", F.lit(0)).union(guests.select("doc_id", "text", F.col("run") - 1, F.lit(1))).union(
-        first.select("doc_id", "text", F.lit(len(borders)), F.lit(2)))
+    # A null among the ids would turn a whole batch into doubles.
+    dealt = docs.withColumn("run", F.when(F.col("doc_id").isNull(), 0).otherwise(run_of(F.coalesce("doc_id", F.lit(0)))))
+    # One row for each run: where its own first row goes.
+    runs = Window.orderBy("run")
+    firsts = dealt.groupBy("run").agg(F.min(F.struct(F.col("doc_id"), order[1].alias("hash"))).alias("first")).select(
+        "run", "first", F.lag("run").over(runs).alias("earlier"), F.max("run").over(Window.partitionBy()).alias("last"))
+    guests = dealt.join(F.broadcast(firsts), "run").where(
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (order[1] == F.col("first.hash"))).dropDuplicates(["run"])
+    rows = dealt.withColumn("guest", F.lit(0)).union(guests.select(
+        "doc_id", "text", F.coalesce("earlier", "last"), F.when(F.col("earlier").isNull(), 2).otherwise(1)))
     return rows.repartition("run").sortWithinPartitions("run", "guest", *order)
 
 

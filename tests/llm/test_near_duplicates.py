@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcast.llm import near_duplicates
 from fleetcast.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
@@ -83,3 +84,11 @@ def test_rows_are_kept_by_id_and_text(spark):
     rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, unnamed), (None, unnamed), (3, None), (3, None), (None, None), (None, None)]
     kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (2, other), (None, unnamed), (3, None), (None, None), (None, None)], key=str)
+
+
+def test_groups_do_not_depend_on_the_type_of_ids(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    frame = spark.createDataFrame([(1, text), (2, text + " end"), (3, "something else entirely")], "doc_id int, text string").repartition(3)
+    for ids in ("int", "long", "short"):
+        found = near_duplicate_groups(frame.withColumn("doc_id", F.col("doc_id").cast(ids)), width=3, percent=90).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3}

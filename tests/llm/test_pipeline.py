@@ -35,3 +35,11 @@ def test_a_corpus_without_languages_is_kept(spark, tmp_path):
     rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (None, "天地", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {tuple(r) for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()} == {rows[0], rows[3]}
+
+
+def test_language_stage_keeps_columns_of_any_name(spark, tmp_path):
+    rows = [(1, "some plain words", "en", 1, 2, 3, 4), (2, "des mots", "fr", 1, 2, 3, 4), (3, "more plain words", None, 1, 2, 3, 4), (4, None, "en", 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred int, _lower int, `a.b` int")
+    found = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns and {tuple(r) for r in found.collect()} == {*rows[:2], (*rows[2][:2], "en", *rows[2][3:])}
+    assert corpus_pipeline.identify_language(spark, docs.limit(0), str(tmp_path)).count() == 0

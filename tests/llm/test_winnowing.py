@@ -43,3 +43,16 @@ def test_edits_follow_doc_id_order(spark):
     long = [r for r in found.values() if r["n_chars"] > 400]
     assert sum(r["near_edited"] > r["near_next"] + 0.2 for r in long) > 0.95 * len(long)
     assert edit_likeness(frame.limit(0)).count() == 0 and fingerprints(frame).count() == len(rows)
+
+
+def test_large_and_repeated_ids_keep_their_followers(spark):
+    rng = random.Random(6)
+    rows = [((1 << 60) + i * i, "".join(rng.choices("abcd ", k=40))) for i in range(500)]
+    rows += rows[:30] + [(None, "no id")] * 3
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    found = {(r["doc_id"], r["edited_sha256"]) for r in edit_likeness(frame).collect()}
+    order = sorted(dict.fromkeys(rows), key=lambda r: (r[0] is not None, r[0] or 0))
+    edited = lambda row, after: (row[0], sha256((row[1][:len(row[1]) - len(row[1]) // 4] + after[1][:len(row[1]) // 4]).encode()).hexdigest())
+    repeated = {edited(row, row) for row in rows if rows.count(row) > 1}
+    assert found == {edited(row, after) for row, after in zip(order, [*order[1:], order[0]])} | repeated
+    assert edit_likeness(frame).count() == len(rows)
