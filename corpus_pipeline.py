@@ -29,8 +29,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = learn_languages(docs, pieces)
     if model is None:
         return docs.where(has_letters("text"))
-    predicted = predict_language(docs, model, [c for c in docs.columns if c != "doc_id"])
-    return predicted.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # The caller's columns travel in one struct, whatever their names.
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    named = F.coalesce("row.lang", "lang_pred")
+    return predict_language(rows, model, ["row"]).where(F.col("lang_pred") != UNDETERMINED).select(
+        *[named.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
