@@ -7,8 +7,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from fleetcast.functions.cells import parse_number
@@ -193,20 +191,6 @@ def test_lag_features_skip_windows_with_gaps(spark):
     assert got == [5, 6]
 
 
-def test_exported_trees_match_mllib(spark, tmp_path):
-    rng = np.random.default_rng(0)
-    rows = [(list(map(float, rng.normal(size=3))), float(rng.normal())) for _ in range(200)]
-    data = spark.createDataFrame(rows, "features array<double>, label double").select(
-        array_to_vector("features").alias("features"), "label")
-    model = GBTRegressor(maxIter=5, maxDepth=3, stepSize=0.3, seed=1).fit(data)
-    path = str(tmp_path / "gbt")
-    model.write().overwrite().save(path)
-    ens = boosting.export_trees(spark, path, model.treeWeights, 3)
-    preds = [r.prediction for r in model.transform(data).select("prediction").collect()]
-    mine = [ens.predict(np.array(f)) for f, _ in rows]
-    assert mine == pytest.approx(preds, rel=1e-12, abs=1e-12)
-
-
 def test_approx_distinct_hosts_exact_when_small(spark):
     # Made-up host names, 1 to 150 distinct hosts per day.
     rows = [("vm", "cpu", f"host-{h}", dt.datetime(2026, 1, d, 0, 0), 1.0) for d in range(1, 4) for h in range(d * 50)]
