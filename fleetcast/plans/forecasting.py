@@ -14,6 +14,7 @@ from fleetcast.plans.series import prepared_series
 from fleetcast.session import new_work_dir
 from fleetcast.sources.registry import read_registry
 from fleetcast.plans.series import prepared_cte
+from fleetcast.sources.versions import VersionedTable
 
 DEFAULT_FORECAST_PAIRS = (("vm", "cpu"),)
 DEFAULT_CPU_CAPACITY = 4 * 3.1  # 4 vCPU at 3.1 GHz per core, the standard instance spec
@@ -112,26 +113,25 @@ def forecast_with_models(prepared: DataFrame, models: DataFrame, horizon: int =
     return ar.unionByName(other)
 
 
+def forecast_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The stored forecasts of all pairs."""
+    return VersionedTable(spark, f"{out_dir}/forecast", ["provider", "metric"])
+
+
 def run_fleet_forecast(spark: SparkSession, data_dir: str, out_dir: str, pairs=DEFAULT_FORECAST_PAIRS,
-                       horizon: int = fc.HORIZON, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Daily forecast job: resolve models, forecast every host of ``pairs``, overwrite their partitions.
+                       horizon: int = fc.HORIZON) -> DataFrame:
+    """Daily forecast job: resolve models, forecast every host of ``pairs``, replace their forecasts.
 
-    ``fmt`` and ``options`` name any installed Spark data source (Parquet by default; a search
-    index connector works the same way). Returns the stored forecast rows of the pairs that ran.
+    A pair without forecasts ends up empty, other pairs stay as they are, and readers see all new forecasts at once.
+    Returns the stored rows of the pairs that ran.
     """
-    chosen = select_pairs(pairs)
+    chosen = [(p.provider, p.metric) for p in select_pairs(pairs)]
     models = reg.resolve_models(read_registry(spark, data_dir))
-    prepared = prepared_series(spark, data_dir, pairs=[(p.provider, p.metric) for p in chosen])
-    result = forecast_with_models(prepared, models, horizon)
-    path = f"{out_dir}/forecast"
-    (result.sortWithinPartitions("provider", "metric")
-     .write.format(fmt).options(**(options or {})).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("provider", "metric").save(path))
-    stored = spark.read.format(fmt).options(**(options or {})).load(path)
-    wanted = F.lit(False)
-    for p in chosen:
-        wanted = wanted | ((F.col("provider") == p.provider) & (F.col("metric") == p.metric))
-    return stored.where(wanted).select(*fc.FORECAST_COLUMNS)
+    result = forecast_with_models(prepared_series(spark, data_dir, pairs=chosen), models, horizon)
+    table = forecast_table(spark, out_dir)
+    table.replace(result.select(*fc.FORECAST_COLUMNS), chosen)
+    ran = F.concat_ws("/", "provider", "metric").isin(["/".join(pair) for pair in chosen])
+    return table.read().where(ran)
 
 
 def fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 Output layout under ``out_dir``:
 
-* ``series/provider=../metric=../`` the clean series table;
-* ``quarantine/source_table=../`` rejected rows and cells.
+* ``series`` the clean series table, in parts by provider and metric;
+* ``quarantine`` rejected rows and cells, in parts by source table.
 
-Both are written with dynamic partition overwrite, so a rerun for some pairs replaces only
-those pairs' partitions and leaves every other pair in place.
+A rerun for some pairs replaces only their parts, also where the new result is empty, and leaves every other pair in place.
 """
 
 from __future__ import annotations
@@ -17,30 +16,30 @@ from fleetcast.catalog import select_pairs
 from fleetcast.operators import ingest
 from fleetcast.plans.series import _tables_for, metric_tables
 from fleetcast.session import new_work_dir
+from fleetcast.sources.versions import VersionedTable
 
 SERIES_DIR = "series"
 QUARANTINE_DIR = "quarantine"
 
 
-def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (df.sortWithinPartitions(*partition_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def series_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out_dir}/{SERIES_DIR}", ["provider", "metric"])
 
 
-def read_series_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{SERIES_DIR}").select(*ingest.SERIES_COLUMNS)
+def quarantine_table(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out_dir}/{QUARANTINE_DIR}", ["source_table"])
 
 
 def run_metric_ingest(spark: SparkSession, data_dir: str, out_dir: str, pairs=None, fmt: str = "parquet") -> DataFrame:
     """Run the ingest for ``pairs`` (all nine by default) and return the stored series table."""
-    select_pairs(pairs)
+    chosen = select_pairs(pairs)
     tables = metric_tables(spark, data_dir, pairs, fmt)
     series = ingest.ingest_series(ingest.canonical_series(tables, pairs))
-    _write_partitioned(series, f"{out_dir}/{SERIES_DIR}", ["provider", "metric"])
+    stored = series_table(spark, out_dir)
+    stored.replace(series.select(*ingest.SERIES_COLUMNS), [(p.provider, p.metric) for p in chosen])
     bad = ingest.quarantine({t: tables[t] for t in _tables_for(pairs)})
-    _write_partitioned(bad, f"{out_dir}/{QUARANTINE_DIR}", ["source_table"])
-    return read_series_table(spark, out_dir)
+    quarantine_table(spark, out_dir).replace(bad, [(t,) for t in _tables_for(pairs)])
+    return stored.read()
 
 
 def metric_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def test_fleet_forecast_overwrites_only_its_pairs(spark, small_dir, tmp_path):
     # The registry at this scale resolves vm to Autoreg, so vm rows equal the autoreg forecast.
     assert {r.model for r in rows} <= {"Autoreg", "Naive"}
     forecasting.run_fleet_forecast(spark, small_dir, out, pairs=[("vm", "cpu")])
-    stored = spark.read.parquet(f"{out}/forecast")
+    stored = forecasting.forecast_table(spark, out).read()
     assert stored.where("metric = 'memory'").count() == sum(1 for r in rows if r.metric == "memory")
 
 
