@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.catalog import select_pairs
 from fleetcast.operators import forecast as fc
+from fleetcast.operators import peaks as highest
 from fleetcast.operators import registry as reg
 from fleetcast.operators import series
 from fleetcast.operators.models import autoreg_of_order
@@ -89,6 +90,11 @@ def filesystem_fill_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.fill_time(prepared_series(spark, data_dir, pairs=[("vm", "filesystem")]))
 
 
+def forecast_peak_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high each series' peak over the next day may get."""
+    return highest.forecast_peak_quantiles(prepared_series(spark, data_dir))
+
+
 def host_cpu_next_day(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON,
                       capacity: float = DEFAULT_CPU_CAPACITY) -> DataFrame:
     """Next-day CPU need of every VM host from a first-order autoregression."""
