@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fleetcast.plans.series import prepared_series
 from fleetcast.session import new_work_dir
 from fleetcast.sources.registry import read_registry
 from fleetcast.plans.series import prepared_cte
+from fleetcast.sources.publish import TableTargets, Targets
 from fleetcast.sources.versions import VersionedTable
 
 DEFAULT_FORECAST_PAIRS = (("vm", "cpu"),)
@@ -140,6 +143,30 @@ def run_fleet_forecast(spark: SparkSession, data_dir: str, out_dir: str, pairs=D
     return table.read().where(ran)
 
 
+def target_name(provider: str, metric: str) -> str:
+    return f"metric-{provider}-prediction-{metric}"
+
+
+def publish_forecasts(forecasts: DataFrame, targets: Targets, pairs=None) -> None:
+    """Replace the target of every pair (all nine by default) by its forecasts; a pair without any leaves its target empty.
+
+    Targets are replaced one after another. An error ends the job: targets done before keep their new rows, the others their old ones.
+    """
+    for pair in select_pairs(pairs):
+        own = forecasts.where((F.col("provider") == pair.provider) & (F.col("metric") == pair.metric))
+        targets.replace(target_name(pair.provider, pair.metric), own)
+
+
+def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of all pairs as readers find them in their targets, below a fresh folder of the shared work area."""
+    folder = new_work_dir(spark, "forecast_publish")
+    autoreg_forecast(spark, data_dir).write.parquet(f"{folder}/forecasts")
+    targets = TableTargets(spark, f"{folder}/targets")
+    publish_forecasts(spark.read.schema(fc.FORECAST_SCHEMA).parquet(f"{folder}/forecasts"), targets)
+    names = [target_name(p.provider, p.metric) for p in select_pairs(None)]
+    return reduce(DataFrame.union, [targets.read(name).select(F.lit(name).alias("target"), *fc.FORECAST_COLUMNS) for name in names])
+
+
 def fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast job for the default pair (vm cpu) into a fresh work folder."""
     return run_fleet_forecast(spark, data_dir, new_work_dir(spark, "fleet_forecast"))

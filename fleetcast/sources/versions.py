@@ -55,15 +55,15 @@ class VersionedTable:
             raise
         return True
 
-    def replace(self, rows: DataFrame, parts: list[tuple]) -> None:
-        """Replace ``parts`` (values of the part columns) by ``rows``, which hold no others. Other parts stay."""
+    def replace(self, rows: DataFrame, parts: list[tuple], whole: bool = False) -> None:
+        """Replace ``parts`` (values of the part columns) by ``rows``, which hold no others. Other parts stay, unless ``whole`` is set."""
         version = uuid.uuid4().hex
         rows.sortWithinPartitions(*self.columns).write.partitionBy(*self.columns).parquet(f"{self.path}/data/{version}")
         replaced = {tuple(p) for p in parts}
         while True:
             # Another job may have replaced other parts in the meantime.
             number, manifest = self._latest()
-            kept = [p for p in manifest["parts"] if tuple(p["part"]) not in replaced]
+            kept = [] if whole else [p for p in manifest["parts"] if tuple(p["part"]) not in replaced]
             manifest = {"schema": rows.schema.jsonValue(), "parts": kept + [{"part": list(p), "version": version} for p in sorted(replaced)]}
             if self._publish(number + 1, manifest):
                 return
