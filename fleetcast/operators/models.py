@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -100,42 +101,81 @@ def _fourier(t: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.hstack([np.sin(ang), np.cos(ang)])
 
 
-def prophet_like(y: np.ndarray, horizon: int, n_changepoints: int = 25, changepoint_range: float = 0.8,
-                 daily_order: int = 10, weekly_order: int = 3, ridge: float = 1.0) -> Forecast:
+def _sparse_changes(slopes: np.ndarray, z: np.ndarray, penalty: float, rounds: int = 200) -> np.ndarray:
+    """Coefficients that minimise half the squared error plus ``penalty`` times their absolute sum (coordinate descent)."""
+    gram, target = slopes.T @ slopes, slopes.T @ z
+    found, size = np.zeros(len(target)), np.maximum(np.diag(gram), 1e-12)
+    for _ in range(rounds):
+        before = found.copy()
+        for j in range(len(found)):
+            pull = target[j] - gram[j] @ found + size[j] * found[j]
+            found[j] = np.sign(pull) * max(abs(pull) - penalty, 0.0) / size[j]
+        if np.abs(found - before).max(initial=0.0) <= 1e-6 * np.abs(found).max(initial=1e-12):
+            break
+    return found
+
+
+@cache
+def _future_changes(horizon: int, paths: int = 1000, seed: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random numbers that all series share: uniform (path, step), Laplace (path, step) and normal (path, step)."""
+    rng = np.random.default_rng(seed)
+    return rng.random((paths, horizon)), rng.laplace(size=(paths, horizon)), rng.standard_normal((paths, horizon))
+
+
+def prophet_like(y: np.ndarray, horizon: int, n_changepoints: int = 25, changepoint_range: float = 0.95,
+                 daily_order: int = 10, weekly_order: int = 3, change_scale: float = 0.5) -> Forecast:
     """Additive piecewise-linear trend plus daily and weekly Fourier seasonality.
 
-    Follows the structure of Taylor and Letham (2018): changepoints spread over the first 80% of
-    the history, seasonal terms included once two full periods are seen, ridge-penalised least
-    squares on the changepoint deltas, and an interval from the residual spread.
+    Follows Taylor and Letham (2018): changepoints spread over the history, with a penalty on the absolute changes of
+    slope that leaves those at zero which the data don't call for, and seasonal terms once two full periods are seen. The 80%
+    interval comes from simulated futures, in which the slope goes on changing as often and as much as it did, plus the residual
+    spread and what is uncertain about the coefficients. Changepoints reach up to the last 5% of the history: with a longer
+    stretch without any, recent changes are missed and intervals are too narrow.
     """
     n = len(y)
     if n < 10:
         return naive(y, horizon)
     t_all = np.arange(n + horizon, dtype=float)
-    scale = max(n - 1, 1)
-    ts = t_all / scale
-    cps = np.linspace(0, changepoint_range, n_changepoints + 2)[1:-1] if n >= 3 * n_changepoints else np.array([])
-    cols = [np.ones_like(ts), ts] + [np.maximum(ts - s, 0.0) for s in cps]
-    penal = [0.0, 0.0] + [ridge] * len(cps)
-    if n >= 2 * DAY_POINTS:
-        f = _fourier(t_all, DAY_POINTS, daily_order)
-        cols += list(f.T)
-        penal += [ridge * 1e-3] * f.shape[1]
-    if n >= 2 * WEEK_POINTS:
-        f = _fourier(t_all, WEEK_POINTS, weekly_order)
-        cols += list(f.T)
-        penal += [ridge * 1e-3] * f.shape[1]
+    ts = t_all / (n - 1)
+    cols, penal = [np.ones_like(ts), ts], [0.0, 0.0]
+    for period, order in ((DAY_POINTS, daily_order), (WEEK_POINTS, weekly_order)):
+        if n >= 2 * period:
+            cols += list(_fourier(t_all, period, order).T)
+            penal += [1e-3] * (2 * order)
     X = np.column_stack(cols)
-    Xt, Xf = X[:n], X[n:]
-    ymean, ysd = float(np.mean(y)), float(np.std(y)) or 1.0
-    z = (y - ymean) / ysd
-    A = Xt.T @ Xt + np.diag(penal)
-    beta = np.linalg.solve(A, Xt.T @ z)
-    resid = z - Xt @ beta
-    sigma = float(np.std(resid, ddof=min(X.shape[1], n - 1))) if n > X.shape[1] else float(np.std(resid))
-    point = (Xf @ beta) * ysd + ymean
-    width = Z80 * sigma * ysd * np.sqrt(1.0 + np.arange(1, horizon + 1) / n)
-    return Forecast(point, point - width, point + width, "Prophet")
+    low, spread = float(np.mean(y)), float(np.max(np.abs(y - np.mean(y)))) or 1.0
+    z = (y - low) / spread
+    places = np.linspace(0, changepoint_range, n_changepoints + 2)[1:-1] if n >= 3 * n_changepoints else np.array([])
+    bends = np.maximum(ts[:, None] - places, 0.0)
+    # The other terms are fitted along with any changes: what they explain is taken out of the bends and the values first.
+    solve = np.linalg.solve(X[:n].T @ X[:n] + np.diag(penal), X[:n].T @ np.column_stack([z, bends[:n]]))
+    rest = np.column_stack([z, bends[:n]]) - X[:n] @ solve
+    changes, free = np.zeros(len(places)), max(n - X.shape[1], 1)
+    noise = float(rest[:, 0] @ rest[:, 0]) / free
+    for _ in range(5 if len(places) else 0):
+        changes = _sparse_changes(rest[:, 1:], rest[:, 0], noise / change_scale)
+        resid = rest[:, 0] - rest[:, 1:] @ changes
+        noise = float(resid @ resid) / max(free - np.count_nonzero(changes), 1)
+    # The penalty also shrinks the changes that it keeps, so these are fitted once more without it.
+    kept = changes != 0
+    design = np.column_stack([X, bends[:, kept]])
+    inverse = np.linalg.inv(design[:n].T @ design[:n] + np.diag(penal + [1e-6] * int(kept.sum())))
+    beta = inverse @ (design[:n].T @ z)
+    resid = z - design[:n] @ beta
+    noise = float(resid @ resid) / max(n - design.shape[1], 1)
+    changes[kept] = beta[X.shape[1]:]
+    ahead = design[n:]
+    point = ahead @ beta * spread + low
+    chance, size, errors = _future_changes(horizon)
+    rate = kept.sum() / (changepoint_range * n)
+    happens = chance[:, 1:] < rate
+    typical = float(np.abs(changes[kept]).mean()) if kept.any() else 0.0
+    # A change after the last changepoint can't be told from noise yet, so the slope may have changed already.
+    unseen = chance[:, :1] < 1 - np.exp(-rate * (n - places[-1] * n if len(places) else 0.0))
+    drift = np.cumsum(np.cumsum(np.where(np.hstack([unseen, happens]), size * typical, 0.0), axis=1), axis=1) / (n - 1)
+    unsure = np.sqrt(noise * (1 + np.einsum("ij,jk,ik->i", ahead, inverse, ahead)))
+    lower, upper = np.quantile(drift + unsure * errors, [0.1, 0.9], axis=0) * spread
+    return Forecast(point, point + np.minimum(lower, 0.0), point + np.maximum(upper, 0.0), "Prophet")
 
 
 def _kpss_level(y: np.ndarray) -> float:

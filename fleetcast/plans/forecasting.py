@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.catalog import select_pairs
+from fleetcast.operators import arma
 from fleetcast.operators import forecast as fc
 from fleetcast.operators import peaks as highest
 from fleetcast.operators import registry as reg
 from fleetcast.operators import series
 from fleetcast.operators.models import autoreg_of_order
-from fleetcast.plans.series import prepared_series
+from fleetcast.plans.series import clean_series, prepared_series
 from fleetcast.session import new_work_dir
 from fleetcast.sources.registry import read_registry
 from fleetcast.plans.series import prepared_cte
@@ -98,6 +99,11 @@ def forecast_peak_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest.forecast_peak_quantiles(prepared_series(spark, data_dir))
 
 
+def arma_exact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model order and coefficients that suit each host's hourly means, with outages left as gaps."""
+    return arma.arma_fits(clean_series(spark, data_dir))
+
+
 def host_cpu_next_day(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON,
                       capacity: float = DEFAULT_CPU_CAPACITY) -> DataFrame:
     """Next-day CPU need of every VM host from a first-order autoregression."""
