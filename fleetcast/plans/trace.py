@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.operators import capacity as cap
+from fleetcast.operators import placement
 from fleetcast.operators import trace as tr
 from fleetcast.session import new_work_dir
 from fleetcast.sources.trace import read_instance_spec, read_machine_usage
@@ -113,6 +114,17 @@ def fleet_concurrent_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return cap.concurrent_peak(clean_trace(spark, data_dir), instance_capacity(spark, data_dir))
 
 
+def instance_type_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest instance type in use that covers each machine's observed peaks."""
+    return placement.instance_type_plan(rightsize_observed_peak(spark, data_dir), read_instance_spec(spark, data_dir))
+
+
+def colocation_partners(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The machines whose CPU peaks fall at other times, so that sharing a server with them saves most capacity."""
+    demand = cap.hourly_demand(clean_trace(spark, data_dir), instance_capacity(spark, data_dir))
+    return placement.colocation_partners(demand.where(F.col("resource") == "cpuRes"), k)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the queries above.
 # ---------------------------------------------------------------------------------------------
@@ -242,3 +254,22 @@ own AS (SELECT resource, count(*) AS n_machines, sum(p) AS sum_of_peaks
       FROM (SELECT resource, machine_id, max(d) AS p FROM demand GROUP BY ALL) GROUP BY resource),
 pooled AS (SELECT resource, max(t) AS concurrent_peak FROM (SELECT resource, hour, sum(d) AS t FROM demand GROUP BY ALL) GROUP BY resource)
 SELECT resource, n_machines, sum_of_peaks, concurrent_peak, concurrent_peak / nullif(sum_of_peaks, 0) AS ratio FROM own JOIN pooled USING (resource)"""
+
+INSTANCE_TYPE_PLAN_SQL = f"""WITH {OBSERVED_PEAK_CTE},
+need AS (SELECT machine_id, max(recommended) FILTER (WHERE resource = 'cpuRes') AS c, max(recommended) FILTER (WHERE resource = 'memory') AS m,
+      max(recommended) FILTER (WHERE resource = 'network') AS w FROM rec GROUP BY machine_id HAVING count(DISTINCT resource) FILTER (WHERE recommended IS NOT NULL) = 3),
+types AS (SELECT DISTINCT vcpu, cpuPerf, memory, network FROM instance_spec
+      WHERE vcpu IS NOT NULL AND cpuPerf IS NOT NULL AND memory IS NOT NULL AND network IS NOT NULL),
+fit AS (SELECT need.machine_id, t.*, row_number() OVER (PARTITION BY need.machine_id ORDER BY t.vcpu, t.memory, t.network, t.cpuPerf) AS r
+      FROM need JOIN types t ON t.vcpu * t.cpuPerf >= c - 1e-9 * abs(c) AND t.memory >= m - 1e-9 * abs(m) AND t.network >= w - 1e-9 * abs(w))
+SELECT need.machine_id, s.vcpu, f.vcpu AS new_vcpu, f.memory AS new_memory, f.network AS new_network, f.cpuPerf AS new_cpu_perf,
+       s.vcpu - f.vcpu AS saved_vcpu FROM need JOIN instance_spec s USING (machine_id) LEFT JOIN fit f ON f.machine_id = need.machine_id AND f.r = 1"""
+
+COLOCATION_PARTNERS_SQL = f"""WITH {_USE_CTE},
+demand AS (SELECT machine_id, date_trunc('hour', ts) AS hour, max(v) / 100 * any_value(capacity) AS d
+      FROM used JOIN cap USING (machine_id, resource) WHERE resource = 'cpuRes' AND v IS NOT NULL AND capacity IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT a.machine_id, b.machine_id AS partner_id, count(*) AS n_hours, max(a.d) + max(b.d) AS sum_of_peaks, max(a.d + b.d) AS joint_peak
+      FROM demand a JOIN demand b ON a.hour = b.hour AND a.machine_id <> b.machine_id GROUP BY ALL HAVING count(*) >= 24),
+ranked AS (SELECT *, round(sum_of_peaks - joint_peak, 6) AS saving FROM pairs)
+SELECT machine_id, CAST(row_number() OVER (PARTITION BY machine_id ORDER BY saving DESC, partner_id) AS INT) AS rank,
+       partner_id, n_hours, sum_of_peaks, joint_peak, saving FROM ranked QUALIFY rank <= 5"""
