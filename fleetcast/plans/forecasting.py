@@ -12,6 +12,7 @@ from fleetcast.operators import arma
 from fleetcast.operators import forecast as fc
 from fleetcast.operators import peaks as highest
 from fleetcast.operators import registry as reg
+from fleetcast.operators import replay
 from fleetcast.operators import series
 from fleetcast.operators.models import autoreg_of_order
 from fleetcast.plans.series import clean_series, prepared_series
@@ -65,6 +66,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = fc.HORI
     return fc.backtest(series.holdout_split(prepared_series(spark, data_dir), horizon), horizon)
 
 
+def forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for which hosts the daily forecasts would have failed, over the whole history."""
+    return replay.forecast_replay(clean_series(spark, data_dir))
+
+
 def per_host_model_selection(spark: SparkSession, data_dir: str, horizon: int = fc.HORIZON) -> DataFrame:
     """The model with the lowest back-test RMSE per host and metric."""
     split = series.holdout_split(prepared_series(spark, data_dir), horizon)
