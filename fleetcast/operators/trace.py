@@ -33,10 +33,14 @@ def _ts_literal(value: _dt.datetime):
 
 
 def clean_trace(raw: DataFrame, origin: _dt.datetime = TRACE_ORIGIN) -> DataFrame:
-    """Distinct samples (NaN read as null), each kept under the smallest seq of its copies."""
+    """Distinct samples (NaN read as null), each kept under the smallest seq of its copies.
+
+    Copies are rare, so rows are dealt by machine and time stamp before they are grouped: grouping them where they are read
+    would hold nearly every row of a file split in memory. Positions by machine and time stamp need no further shuffle of the rows.
+    """
     values = raw.select("seq", "machine_id", "time_stamp",
                         *[nan_to_null(c).alias(c) if c in TRACE_DOUBLE_COLUMNS else F.col(c) for c in VALUE_COLUMNS])
-    deduped = values.groupBy("machine_id", "time_stamp", *VALUE_COLUMNS).agg(F.min("seq").alias("seq"))
+    deduped = values.repartition("machine_id", "time_stamp").groupBy("machine_id", "time_stamp", *VALUE_COLUMNS).agg(F.min("seq").alias("seq"))
     return deduped.select("seq", "machine_id", add_seconds(_ts_literal(origin), F.col("time_stamp")).alias("ts"),
                           "time_stamp", *VALUE_COLUMNS)
 
