@@ -50,7 +50,10 @@ def ordered_positions(trace: DataFrame, tail: int | None = None) -> DataFrame:
 
     With ``tail`` only each machine's last ``tail`` rows are kept and numbered from 0.
     """
-    counts = trace.groupBy("machine_id", "time_stamp").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Both sides of the join below read the same shuffle of a clean trace, as they use the same rows and, by counting seq, the same columns.
+    trace = trace.where(F.col("machine_id").isNotNull() & F.col("time_stamp").isNotNull())
+    rows = F.count("seq") + F.count_if(F.col("seq").isNull())
+    counts = trace.groupBy("machine_id", "time_stamp").agg(rows.alias("_cnt"))
     w = Window.partitionBy("machine_id").orderBy("time_stamp")
     counts = counts.select(
         "machine_id", "time_stamp", "_cnt",
@@ -95,9 +98,11 @@ def net_mean(trace: DataFrame) -> DataFrame:
 def interpolate_trace(tailed: DataFrame) -> DataFrame:
     """Fill CPU, memory and network columns by linear interpolation over sample position.
 
-    Runs one window per machine over its tail, which is bounded by the tail length.
+    Runs one window per machine over its tail, which is bounded by the tail length. Rows are dealt by machine with the columns
+    needed, before the windows add theirs.
     """
-    filled = interpolate_linear(tailed, ["machine_id"], "pos", FILLED_COLUMNS, position_col="pos")
+    dealt = tailed.select("seq", "machine_id", "pos", *FILLED_COLUMNS).repartition("machine_id")
+    filled = interpolate_linear(dealt, ["machine_id"], "pos", FILLED_COLUMNS, position_col="pos")
     return filled.select("seq", "machine_id", "pos", *FILLED_COLUMNS)
 
 

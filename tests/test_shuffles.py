@@ -25,3 +25,9 @@ def test_repeated_samples_are_grouped_after_the_shuffle(spark):
     clean = tr.clean_trace(_trace(spark))
     assert not _groups_before_shuffle(clean)
     assert sorted(r.seq for r in clean.collect()) == [4, 5, 6]
+
+
+def test_positions_read_the_shuffled_trace_again(spark):
+    tail = tr.tail(tr.clean_trace(_trace(spark)), 2)
+    assert sorted((r.machine_id, r.pos, r.seq) for r in tail.collect()) == [("m_1", 0, 4), ("m_1", 1, 5), ("m_2", 0, 6)]
+    assert "ReusedExchange" in _plan(tail)
