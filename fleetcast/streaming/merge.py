@@ -37,8 +37,11 @@ STORED_SCHEMAS = {
 
 
 def write_table(df: DataFrame, path: str, parts: list[str], mode: str = "overwrite") -> None:
-    """Write partitions; ``overwrite`` replaces those that ``df`` has rows for and leaves the others."""
-    writer = df.sortWithinPartitions(*parts).write.mode(mode).partitionBy(*parts)
+    """Write partitions; ``overwrite`` replaces those that ``df`` has rows for and leaves the others.
+
+    Rows are first gathered by partition, so that it gets a few files and not one from every task; large ones are split.
+    """
+    writer = df.hint("rebalance", *parts).sortWithinPartitions(*parts).write.mode(mode).partitionBy(*parts)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

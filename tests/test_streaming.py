@@ -3,7 +3,7 @@
 import datetime as dt
 
 from fleetcast.streaming import trace_stream
-from fleetcast.streaming.merge import SeriesTables
+from fleetcast.streaming.merge import SeriesTables, write_table
 
 T0 = dt.datetime(2026, 11, 2, 10, 0)
 CPU_SCHEMA = "datetime timestamp_ntz, host_name string, mean_cpu_usage string"
@@ -73,3 +73,10 @@ def test_batches_without_a_valid_row_store_nothing_and_later_ones_go_on(spark, t
     assert tables.latest_table().count() == 0 and _values(tables) == {("h-1", T0): None}
     tables.merge(_cpu(spark, [(T0, "h-1", "4")]), 2)
     assert [(r.last_ts, r.last_value) for r in tables.latest_table().collect()] == [(T0, 4.0)]
+
+
+def test_a_stored_day_gets_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "cast(id % 5 as int) as day").repartition(8)
+    write_table(rows, str(tmp_path / "days"), ["day"])
+    assert len(list((tmp_path / "days").glob("day=*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 400
