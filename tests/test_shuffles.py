@@ -31,3 +31,12 @@ def test_positions_read_the_shuffled_trace_again(spark):
     tail = tr.tail(tr.clean_trace(_trace(spark)), 2)
     assert sorted((r.machine_id, r.pos, r.seq) for r in tail.collect()) == [("m_1", 0, 4), ("m_1", 1, 5), ("m_2", 0, 6)]
     assert "ReusedExchange" in _plan(tail)
+
+
+def test_reported_duplicates_are_grouped_after_the_shuffle(spark):
+    time = dt.datetime(2026, 11, 2, 10, 0)
+    cpu = spark.createDataFrame([(time, "h-1", "10"), (time, "h-1", "10"), (time, "h-2", "1"), (time, "h-2", "2"), (time, "h-3", "3")],
+                                "datetime timestamp_ntz, host_name string, mean_cpu_usage string")
+    found = ingest.duplicate_samples({"cpu_usage": cpu})
+    assert not _groups_before_shuffle(found)
+    assert sorted((r.host_name, r.kind) for r in found.collect()) == [("h-1", "repeat"), ("h-2", "conflict")]
