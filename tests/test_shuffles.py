@@ -40,3 +40,12 @@ def test_reported_duplicates_are_grouped_after_the_shuffle(spark):
     found = ingest.duplicate_samples({"cpu_usage": cpu})
     assert not _groups_before_shuffle(found)
     assert sorted((r.host_name, r.kind) for r in found.collect()) == [("h-1", "repeat"), ("h-2", "conflict")]
+
+
+def test_metrics_are_set_side_by_side_after_the_shuffle(spark):
+    start = dt.datetime(2026, 11, 2, 10, 0)
+    rows = [("vm", metric, "h-1", start + dt.timedelta(minutes=5 * i), float(sign * i)) for metric, sign in (("cpu", 1), ("memory", -1)) for i in range(4)]
+    found = profiles.cross_metric_correlation(spark.createDataFrame(
+        rows, "provider string, metric string, host_id string, timestamp timestamp_ntz, value double"))
+    assert not _groups_before_shuffle(found)
+    assert [(r.metric_a, r.metric_b, r.n_common, round(r.correlation, 9)) for r in found.collect()] == [("cpu", "memory", 4, -1.0)]
