@@ -1,10 +1,9 @@
 """Machine trace operators: cleaning, ordering, tails, filling and per-machine series.
 
 One machine can hold a large share of all trace rows, so nothing here sorts a machine's raw
-rows in one task. Positions in (time_stamp, seq) order come from counts per machine and time
-stamp (an aggregation spread by time stamp), a running sum over those counts (one row per
-distinct time stamp of a machine), and a rank among the rows sharing one time stamp. Per-machine
-windows run only on bounded inputs: distinct time stamps, or a tail of fixed length.
+rows in one task. Rows are dealt once, by machine and hour of the trace. Repeated samples meet there, and positions in
+(time_stamp, seq) order come from the rank within the hour and a running sum of the hours' counts. Per-machine
+windows run only on bounded inputs: hours, or a tail of fixed length.
 """
 
 from __future__ import annotations
@@ -22,6 +21,9 @@ from fleetcast.sources.trace import TRACE_COLUMNS, TRACE_DOUBLE_COLUMNS
 TRACE_ORIGIN = _dt.datetime(2026, 9, 1)
 DEFAULT_AS_OF = _dt.datetime(2026, 12, 1)
 TAIL_ROWS = 187_962
+HOUR_SECONDS = 3600
+#: Samples that one task cleans and orders (about 200 bytes each), at any length of the trace.
+TASK_SAMPLES = 500_000
 VALUE_COLUMNS = [c for c in TRACE_COLUMNS if c not in ("seq", "machine_id", "time_stamp")]
 CLEAN_COLUMNS = ["seq", "machine_id", "ts", "time_stamp", *VALUE_COLUMNS]
 FILLED_COLUMNS = ["cpu_util_percent", "mem_util_percent", "net_in", "net_out"]
@@ -32,17 +34,26 @@ def _ts_literal(value: _dt.datetime):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+def _hour():
+    return F.floor(F.col("time_stamp") / HOUR_SECONDS).alias("hour")
+
+
+def task_count(raw: DataFrame) -> int:
+    """Tasks among which a raw trace is dealt, so that each holds about as many samples at any length of the trace."""
+    return max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // TASK_SAMPLES))
+
+
 def clean_trace(raw: DataFrame, origin: _dt.datetime = TRACE_ORIGIN) -> DataFrame:
-    """Distinct samples (NaN read as null), each kept under the smallest seq of its copies.
+    """Distinct samples (NaN read as null), each kept under the smallest seq of its copies, and the ``hour`` of the trace they lie in.
 
-    Copies are rare, so rows are dealt by machine and time stamp before they are grouped: grouping them where they are read
-    would hold nearly every row of a file split in memory. Positions by machine and time stamp need no further shuffle of the rows.
+    Copies are rare, so rows are dealt before they are grouped: grouping them where they are read would hold nearly every row of
+    a file split in memory. Neighbouring samples stay together, which packs well, and positions need no further shuffle of the rows.
     """
-    values = raw.select("seq", "machine_id", "time_stamp",
+    values = raw.select("seq", "machine_id", "time_stamp", _hour(),
                         *[nan_to_null(c).alias(c) if c in TRACE_DOUBLE_COLUMNS else F.col(c) for c in VALUE_COLUMNS])
-    deduped = values.repartition("machine_id", "time_stamp").groupBy("machine_id", "time_stamp", *VALUE_COLUMNS).agg(F.min("seq").alias("seq"))
+    deduped = values.repartition(task_count(raw), "machine_id", "hour").groupBy("machine_id", "hour", "time_stamp", *VALUE_COLUMNS).agg(F.min("seq").alias("seq"))
     return deduped.select("seq", "machine_id", add_seconds(_ts_literal(origin), F.col("time_stamp")).alias("ts"),
-                          "time_stamp", *VALUE_COLUMNS)
+                          "time_stamp", *VALUE_COLUMNS, "hour")
 
 
 def ordered_positions(trace: DataFrame, tail: int | None = None) -> DataFrame:
@@ -51,26 +62,27 @@ def ordered_positions(trace: DataFrame, tail: int | None = None) -> DataFrame:
     With ``tail`` only each machine's last ``tail`` rows are kept and numbered from 0.
     """
     # Both sides of the join below read the same shuffle of a clean trace, as they use the same rows and, by counting seq, the same columns.
-    trace = trace.where(F.col("machine_id").isNotNull() & F.col("time_stamp").isNotNull())
+    if "hour" not in trace.columns:
+        trace = trace.select("*", _hour())
+    trace = trace.where(F.col("machine_id").isNotNull() & F.col("time_stamp").isNotNull() & F.col("hour").isNotNull())
     rows = F.count("seq") + F.count_if(F.col("seq").isNull())
-    counts = trace.groupBy("machine_id", "time_stamp").agg(rows.alias("_cnt"))
-    w = Window.partitionBy("machine_id").orderBy("time_stamp")
+    counts = trace.groupBy("machine_id", "hour").agg(rows.alias("_cnt"))
+    w = Window.partitionBy("machine_id").orderBy("hour")
     counts = counts.select(
-        "machine_id", "time_stamp", "_cnt",
+        "machine_id", "hour", "_cnt",
         F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_cnt").over(Window.partitionBy("machine_id")).alias("_total"))
     skip = F.greatest(F.col("_total") - tail, F.lit(0)) if tail is not None else F.lit(0)
     counts = counts.withColumn("_skip", skip)
     if tail is not None:
         counts = counts.where(F.col("_before") + F.col("_cnt") > F.col("_skip"))
-    rank = F.row_number().over(Window.partitionBy("machine_id", "time_stamp").orderBy("seq")) - 1
-    joined = trace.join(counts, ["machine_id", "time_stamp"])
-    numbered = joined.withColumn("_abs", F.col("_before") + rank)
+    rank = F.row_number().over(Window.partitionBy("machine_id", "hour").orderBy("time_stamp", "seq")) - 1
+    numbered = trace.withColumn("_rank", rank).join(counts, ["machine_id", "hour"]).withColumn("_abs", F.col("_before") + F.col("_rank"))
     if tail is not None:
         numbered = numbered.where(F.col("_abs") >= F.col("_skip"))
     return (numbered.withColumn("pos", (F.col("_abs") - F.col("_skip")).cast("bigint"))
             .withColumn("n", (F.col("_total") - F.col("_skip")).cast("bigint"))
-            .drop("_cnt", "_before", "_total", "_skip", "_abs"))
+            .drop("hour", "_cnt", "_before", "_total", "_skip", "_rank", "_abs"))
 
 
 def tail(trace: DataFrame, n: int = TAIL_ROWS) -> DataFrame:
@@ -95,13 +107,13 @@ def net_mean(trace: DataFrame) -> DataFrame:
     return trace.select("seq", "machine_id", net_mean_expr().alias("net"))
 
 
-def interpolate_trace(tailed: DataFrame) -> DataFrame:
+def interpolate_trace(tailed: DataFrame, tasks: int) -> DataFrame:
     """Fill CPU, memory and network columns by linear interpolation over sample position.
 
-    Runs one window per machine over its tail, which is bounded by the tail length. Rows are dealt by machine with the columns
-    needed, before the windows add theirs.
+    Runs one window per machine over its tail, which is bounded by the tail length. Rows are dealt by machine among ``tasks`` tasks
+    with the columns needed, before the windows add theirs.
     """
-    dealt = tailed.select("seq", "machine_id", "pos", *FILLED_COLUMNS).repartition("machine_id")
+    dealt = tailed.select("seq", "machine_id", "pos", *FILLED_COLUMNS).repartition(tasks, "machine_id")
     filled = interpolate_linear(dealt, ["machine_id"], "pos", FILLED_COLUMNS, position_col="pos")
     return filled.select("seq", "machine_id", "pos", *FILLED_COLUMNS)
 

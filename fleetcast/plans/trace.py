@@ -12,10 +12,14 @@ from fleetcast.session import new_work_dir
 from fleetcast.sources.trace import read_instance_spec, read_machine_usage
 
 
-def clean_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trace_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.clean_trace(read_machine_usage(spark, data_dir))
 
 
+def clean_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trace_by_hour(spark, data_dir).select(*tr.CLEAN_COLUMNS)
+
+
 def run_trace_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the clean trace range-partitioned and sorted by (machine_id, time_stamp).
 
@@ -44,12 +48,12 @@ def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_tail(spark: SparkSession, data_dir: str, n: int = tr.TAIL_ROWS) -> DataFrame:
     """Each machine's latest ``n`` clean samples."""
     cols = [c for c in tr.CLEAN_COLUMNS if c != "ts"]
-    return tr.tail(clean_trace(spark, data_dir), n).select(*cols)
+    return tr.tail(_trace_by_hour(spark, data_dir), n).select(*cols)
 
 
 def trace_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic one-minute time axis per machine, ending at the default as-of time."""
-    return tr.time_axis(clean_trace(spark, data_dir))
+    return tr.time_axis(_trace_by_hour(spark, data_dir))
 
 
 def trace_net_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,8 @@ def trace_net_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_interpolation(spark: SparkSession, data_dir: str, n: int = tr.TAIL_ROWS) -> DataFrame:
     """The tail of each machine with CPU, memory and network gaps filled by position."""
-    return tr.interpolate_trace(tr.tail(clean_trace(spark, data_dir), n))
+    raw = read_machine_usage(spark, data_dir)
+    return tr.interpolate_trace(tr.tail(tr.clean_trace(raw), n), tr.task_count(raw))
 
 
 def trace_metric_series(spark: SparkSession, data_dir: str, n: int = tr.TAIL_ROWS) -> DataFrame:

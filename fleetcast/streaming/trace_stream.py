@@ -27,7 +27,7 @@ TRACE_SCHEMA = T.StructType([
 
 def merge_trace_batch(batch: DataFrame, out_dir: str) -> None:
     """Add a batch's distinct samples to the record; a batch may be added again after a stop."""
-    tr.clean_trace(batch).write.mode("append").parquet(f"{out_dir.rstrip('/')}/trace")
+    tr.clean_trace(batch).select(*tr.CLEAN_COLUMNS).write.mode("append").parquet(f"{out_dir.rstrip('/')}/trace")
 
 
 def start_trace_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -41,7 +41,7 @@ def start_trace_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 def read_clean_trace(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean trace so far: each distinct sample of the record under the smallest seq of its copies."""
-    return tr.clean_trace(spark.read.schema(TRACE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/trace"))
+    return tr.clean_trace(spark.read.schema(TRACE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/trace")).select(*tr.CLEAN_COLUMNS)
 
 
 def peak_aggregation(raw: DataFrame) -> DataFrame:

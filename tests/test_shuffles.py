@@ -1,6 +1,7 @@
 """Where rows are shuffled: each once, and before most of them would be held in memory for nothing (made-up samples)."""
 
 import datetime as dt
+import re
 
 from fleetcast.operators import ingest, profiles
 from fleetcast.operators import trace as tr
@@ -33,6 +34,18 @@ def test_positions_read_the_shuffled_trace_again(spark):
     assert "ReusedExchange" in _plan(tail)
 
 
+def test_tasks_hold_equally_many_samples_of_any_trace(spark, monkeypatch):
+    monkeypatch.setattr(tr, "TASK_SAMPLES", 5)
+    rows = [(i, f"m_{i % 3}", 1800 * i, float(i), *[None] * 6) for i in range(60)]
+    raw = spark.createDataFrame(rows, TRACE_SCHEMA)
+    tail = tr.tail(tr.clean_trace(raw), 10)
+    filled = tr.interpolate_trace(tail, tr.task_count(raw))
+    # One shuffle by hour for cleaning and numbering, one by machine for filling.
+    assert re.search(r"hashpartitioning\(machine_id#\d+, hour#\d+L, 12\)", _plan(tail))
+    assert re.search(r"hashpartitioning\(machine_id#\d+, 12\)", _plan(filled))
+    assert sorted((r.machine_id, r.pos, r.seq) for r in filled.collect()) == [(f"m_{m}", pos, 30 + 3 * pos + m) for m in range(3) for pos in range(10)]
+
+
 def test_reported_duplicates_are_grouped_after_the_shuffle(spark):
     time = dt.datetime(2026, 11, 2, 10, 0)
     cpu = spark.createDataFrame([(time, "h-1", "10"), (time, "h-1", "10"), (time, "h-2", "1"), (time, "h-2", "2"), (time, "h-3", "3")],
