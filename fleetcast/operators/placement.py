@@ -18,13 +18,15 @@ def instance_type_plan(recommendations: DataFrame, spec: DataFrame) -> DataFrame
     """The least type in use (by vcpu, then memory, network and per-core performance) that covers each machine's recommended sizes.
 
     Machines without a recommendation for all three resources are left out; a machine that no type covers has null new sizes.
-    Types are few next to machines. They are sent to every task once their number is checked; more of them are joined by shuffling.
+    A type without sizes stands for none, so that every machine finds one and its needs are worked out once. Types are few next to machines. They are sent to every task once their number is checked; more of them are joined by shuffling.
     """
     need = {"cpuRes": "_cpu", "memory": "_mem", "network": "_net"}
     needs = (recommendations.where(F.col("recommended").isNotNull()).groupBy("machine_id")
              .agg(*[F.max(F.when(F.col("resource") == r, F.col("recommended"))).alias(c) for r, c in need.items()])
              .dropna(subset=list(need.values())))
     types = spec.select(*TYPE_COLUMNS).dropna().distinct()
+    none = spec.sparkSession.range(1).select(*[F.lit(None).cast(spec.schema[c].dataType).alias(c) for c in TYPE_COLUMNS])
+    types = types.union(none)
     if types.limit(TYPES_TO_BROADCAST + 1).count() <= TYPES_TO_BROADCAST:
         types = F.broadcast(types)
 
@@ -32,8 +34,9 @@ def instance_type_plan(recommendations: DataFrame, spec: DataFrame) -> DataFrame
         return (size >= F.col(wanted)) | (F.col(wanted) - size < SAME * F.abs(F.col(wanted)))
 
     fits = covers(F.col("vcpu") * F.col("cpuPerf"), "_cpu") & covers(F.col("memory"), "_mem") & covers(F.col("network"), "_net")
-    chosen = needs.join(types, fits).groupBy("machine_id").agg(F.min(F.struct(*TYPE_COLUMNS)).alias("new"))
-    return (needs.select("machine_id").join(spec.select("machine_id", "vcpu"), "machine_id").join(chosen, "machine_id", "left")
+    known = F.when(F.col("vcpu").isNotNull(), F.struct(*TYPE_COLUMNS))
+    chosen = needs.join(types, fits | F.col("vcpu").isNull()).groupBy("machine_id").agg(F.min(known).alias("new"))
+    return (chosen.join(spec.select("machine_id", "vcpu"), "machine_id")
             .select("machine_id", "vcpu", F.col("new.vcpu").alias("new_vcpu"), F.col("new.memory").alias("new_memory"),
                     F.col("new.network").alias("new_network"), F.col("new.cpuPerf").alias("new_cpu_perf"),
                     (F.col("vcpu") - F.col("new.vcpu")).alias("saved_vcpu")))

@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 
-from fleetcast.operators import ingest, profiles
+from fleetcast.operators import capacity, ingest, placement, profiles
 from fleetcast.operators import trace as tr
 from fleetcast.streaming.trace_stream import TRACE_SCHEMA
 
@@ -46,6 +46,20 @@ def test_tasks_hold_equally_many_samples_of_any_trace(spark, monkeypatch):
     assert sorted((r.machine_id, r.pos, r.seq) for r in filled.collect()) == [(f"m_{m}", pos, 30 + 3 * pos + m) for m in range(3) for pos in range(10)]
 
 
+def _recommendations(spark):
+    sizes = [("m_1", 2.0, 4.0, 1.0), ("m_2", 90.0, 4.0, 1.0)]
+    rows = [(m, r, 100.0, need) for m, *needs in sizes for r, need in zip(capacity.RESOURCES, needs)]
+    spec = spark.createDataFrame([("m_1", 4, 1.0, 8.0, 2.0), ("m_2", None, 1.0, 8.0, 2.0)],
+                                 "machine_id string, vcpu int, cpuPerf double, memory double, network double")
+    return spark.createDataFrame(rows, "machine_id string, resource string, capacity double, recommended double").repartition(3), spec
+
+
+def test_type_plan_works_out_recommendations_once(spark):
+    found = placement.instance_type_plan(*_recommendations(spark))
+    assert _plan(found).count("REPARTITION_BY_NUM") == 1
+    assert sorted((r.machine_id, r.vcpu, r.new_vcpu, r.new_memory) for r in found.collect()) == [("m_1", 4, 4, 8.0), ("m_2", None, None, None)]
+
+
 def test_reported_duplicates_are_grouped_after_the_shuffle(spark):
     time = dt.datetime(2026, 11, 2, 10, 0)
     cpu = spark.createDataFrame([(time, "h-1", "10"), (time, "h-1", "10"), (time, "h-2", "1"), (time, "h-2", "2"), (time, "h-3", "3")],
