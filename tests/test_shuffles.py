@@ -54,6 +54,13 @@ def _recommendations(spark):
     return spark.createDataFrame(rows, "machine_id string, resource string, capacity double, recommended double").repartition(3), spec
 
 
+def test_rollup_works_out_recommendations_once(spark):
+    found = capacity.capacity_rollup(*_recommendations(spark))
+    assert _plan(found).count("REPARTITION_BY_NUM") == 1
+    got = {(r.level, r.vcpu, r.n_machines, r.total_recommended) for r in found.where("resource = 'cpuRes'").collect()}
+    assert got == {("size", 4, 1, 2.0), ("size", None, 1, 90.0), ("total", None, 2, 92.0)}
+
+
 def test_type_plan_works_out_recommendations_once(spark):
     found = placement.instance_type_plan(*_recommendations(spark))
     assert _plan(found).count("REPARTITION_BY_NUM") == 1
