@@ -6,9 +6,10 @@ prefixes of both. Light (small) sets enumerate the fixed-size subsets (pairs) of
 few strangers share; heavy (large) sets post single shingles into inverted lists that are scanned.
 The boundary is the size up to which enumeration costs less than scanning.
 
-Short lists yield candidate pairs that are checked exactly. Members of long lists (large groups of
-near copies) are not expanded into pairs: they are cut into blocks, and each task compares two
-blocks and returns a spanning forest of the links it finds.
+As a corpus grows, ever more strangers share a list. So a task that holds a list first compares the
+sketches of its sets, and only pairs that may link leave it. Those of short lists are checked exactly.
+Long lists (large groups of near copies) yield no pairs, but clusters that no link leaves: they are cut
+into blocks, and each task compares two blocks and returns a spanning forest of the links it finds.
 
 Nothing is approximate: frequencies only choose the order and the boundary, any of which gives
 the same links.
@@ -27,15 +28,17 @@ from fleetcast.llm.words import WHITE_SPACE, hash_words, mix, shingle_sets, slic
 
 #: Shingles whose frequency is broadcast at most (16 bytes each).
 FREQUENT_SHINGLES = 1_000_000
-#: Lists of up to so many sets are expanded into pairs; longer ones are compared in blocks.
+#: Lists of up to so many sets yield pairs; the members of longer ones are compared in blocks.
 SHORT_LIST = 64
+#: Sets of a list that a task compares with one another or with as many others.
+LIST_BLOCK = 8192
 #: Shingles in a block of sets (8 bytes each); a longer set is a block of its own.
 BLOCK_SHINGLES = 60_000
 #: Bits of the filter that finds the documents whose sets are needed for checking.
 FILTER_BITS = 1 << 27
 _COUNTED_AT_ONCE = 4_000_000
-#: Bits of a set's sketch: the parity of its shingles in each of so many cells.
-SKETCH_BITS = 2048
+#: Bits of a set's sketch: the parity of its shingles in each of so many cells. Fewer tell small sets apart.
+SKETCH_BITS, SMALL_SKETCH_BITS = 2048, 512
 
 
 def _sets(column, width: int):
@@ -51,16 +54,27 @@ def _nodes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _sketches(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _fold(words: np.ndarray) -> np.ndarray:
+    """Small sketches from full ones, a row each."""
+    return np.bitwise_xor.reduce(words.reshape(len(words), SKETCH_BITS // SMALL_SKETCH_BITS, SMALL_SKETCH_BITS // 64), axis=1)
+
+
+def _sketches(values: np.ndarray, bounds: np.ndarray, percent: int) -> pa.Array:
     """Parity bits of each set. Sketches of two sets differ in no more bits than the sets in shingles."""
+    # Strangers differ in about half of the bits, which must be more than linked sets of this size may.
+    small = 2 * np.diff(bounds) * (100 - percent) <= 0.4 * SMALL_SKETCH_BITS * (100 + percent)
     n, words = len(bounds) - 1, [np.zeros(0, np.int64)]
     for start in range(0, n, 1000):
         part = bounds[start:start + 1001]
         rows = np.repeat(np.arange(len(part) - 1) * SKETCH_BITS, np.diff(part))
         cells = rows + (values[part[0]:part[-1]] & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
         odd = np.bincount(cells, minlength=(len(part) - 1) * SKETCH_BITS) & 1
-        words.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-    ends = np.arange(n + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+        full = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH_BITS // 64)
+        folded, used = small[start:start + 1000, None], np.ones(full.shape, bool)
+        used[:, SMALL_SKETCH_BITS // 64:] = ~folded
+        full[:, :SMALL_SKETCH_BITS // 64] = np.where(folded, _fold(full), full[:, :SMALL_SKETCH_BITS // 64])
+        words.append(full[used])
+    ends = np.concatenate([[0], np.cumsum(np.where(small, SMALL_SKETCH_BITS, SKETCH_BITS) // 64)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words)))
 
 
@@ -153,7 +167,7 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent) -> DataFram
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, end - first), batch.column("copy").slice(first, end - first), pa.array(sizes), pa.array(nodes, mask=sizes == 0),
-                    _sketches(values, bounds),
+                    _sketches(values, bounds, percent),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
                     ["doc_id", "copy", "n_shingles", "node", "sketch", "keys"])
 
@@ -211,6 +225,94 @@ def _forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+class _ListedSets:
+    """Sizes and sketches of the sets of some lists, to tell which pairs may link."""
+
+    def __init__(self, rows: pa.Table, percent: int):
+        self.percent, self.sizes = percent, rows["n_shingles"].to_numpy()
+        sketches = rows["sketch"].combine_chunks()
+        words, bounds = sketches.values.to_numpy().view(np.uint64), sketches.offsets.to_numpy()
+        full = np.diff(bounds) == SKETCH_BITS // 64
+        self.full = words[bounds[:-1][full][:, None] + np.arange(SKETCH_BITS // 64)]
+        self.at = np.where(full, np.cumsum(full) - 1, -1)
+        self.small = np.empty((len(full), SMALL_SKETCH_BITS // 64), np.uint64)
+        self.small[~full] = words[bounds[:-1][~full][:, None] + np.arange(SMALL_SKETCH_BITS // 64)]
+        self.small[full] = _fold(self.full)
+
+    def may_link(self, i, j: np.ndarray) -> np.ndarray:
+        """Which of the pairs (i, j) no size or sketch rules out; ``i`` may be one row for all."""
+        i = np.broadcast_to(i, j.shape)
+        a, b = self.sizes[i], self.sizes[j]
+        # |A xor B| = |A| + |B| - 2 |A and B|, so linked sets differ in at most this share of their sizes' sum.
+        most = (a + b) * (100 - self.percent) // (100 + self.percent)
+        found = np.flatnonzero(100 * np.minimum(a, b) >= self.percent * np.maximum(a, b))
+        for sketches, at in ((self.small, np.arange(len(self.at))), (self.full, self.at)):
+            x, y = at[i[found]], at[j[found]]
+            known = (x >= 0) & (y >= 0)
+            apart = np.zeros(len(found), np.int64)
+            apart[known] = np.bitwise_count(sketches[x[known]] ^ sketches[y[known]]).sum(axis=1, dtype=np.int64)
+            found = found[apart <= most[found]]
+        near = np.zeros(len(j), bool)
+        near[found] = True
+        return near
+
+
+def _list_links(rows: pa.Table, percent: int):
+    """(a, b, crowded) for the sets of whole lists, sorted by list: every pair that may link, of crowded lists a spanning forest."""
+    sets, unit, node = _ListedSets(rows, percent), rows["unit"].to_numpy(), rows["node"].to_numpy()
+    crowded = rows["crowded"].to_numpy()
+    calm, step = np.flatnonzero(~crowded), 1
+    while len(calm):
+        calm = calm[calm + step < len(unit)]
+        calm = calm[unit[calm] == unit[calm + step]]
+        near = calm[sets.may_link(calm, calm + step)]
+        yield node[near], node[near + step], False
+        step += 1
+    starts = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(unit)]):
+        if not crowded[start]:
+            continue
+        left, queue = np.arange(start, end), []
+        while len(left):
+            if not queue:
+                queue, left = [left[0]], left[1:]
+            i = queue.pop()
+            near = sets.may_link(i, left)
+            found, left = left[near], left[~near]
+            yield np.full(len(found), node[i]), node[found], True
+            queue += found.tolist()
+
+
+def _possible_links(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(a, b, crowded) from lists (list, node, n_shingles, length), compared by sketch where a list lies."""
+    blocks = F.ceil(F.col("length") / LIST_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    units = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.xxhash64("list", F.least(own, k), F.greatest(own, k)))
+    grouped = lists.select("node", "n_shingles", (F.col("length") > SHORT_LIST).alias("crowded"), F.explode(units).alias("unit")).join(sketches, "node").repartition(
+        "unit").sortWithinPartitions("unit").select("unit", "node", "n_shingles", "crowded", "sketch")
+
+    def compare(batches):
+        def links(held):
+            for a, b, crowded in _list_links(pa.Table.from_batches(held), percent):
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)),
+                                                      pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
+
+        held = []
+        for batch in batches:
+            unit = batch.column("unit").to_numpy()
+            # The last list of a batch may go on in the next one.
+            last = int(np.searchsorted(unit, unit[-1])) if len(unit) else 0
+            if last or held and len(unit) and held[-1].column("unit")[-1].as_py() != unit[0]:
+                yield from links([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from links(held)
+
+    return grouped.mapInArrow(compare, "a long, b long, crowded boolean").distinct()
+
+
 def _block_links(members: DataFrame, sets: DataFrame, percent: int, space: Workspace) -> DataFrame:
     """Links inside clusters (cluster, node, n_shingles) of any size, compared block against block."""
     # Similar sets are at most one level of size apart.
@@ -280,26 +382,17 @@ def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     postings = signed.where("size(keys) > 0").select("node", "n_shingles", F.explode("keys").alias("key"))
     lists = postings.repartition("key").dropDuplicates(["key", "node"])
-    lists = space.keep(lists.selectExpr("*", "count(1) over (partition by key) as length",
-                                        "min(node) over (partition by key) as pivot").where("length > 1"), "lists")
-    short, long = lists.where(F.col("length") <= SHORT_LIST), lists.where(F.col("length") > SHORT_LIST)
-
-    # Equal lists (a group of copies shares many shingles) are expanded once.
-    groups = short.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n_shingles", "node"))).alias("sets")).select("sets").distinct()
-    pairs = groups.select("sets", F.posexplode("sets").alias("at", "x")).select("x", F.explode(F.filter(
-        F.slice("sets", F.col("at") + 2, F.lit(SHORT_LIST)),
-        lambda y: F.col("x.n_shingles") * 100 >= y["n_shingles"] * percent)).alias("y"))
-    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    sketches = signed.where("size(keys) > 0").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    sketched = pairs.join(sketches.select(F.col("node").alias("a"), F.struct("n", "sketch").alias("x")), "a").join(
-        sketches.select(F.col("node").alias("b"), F.struct("n", "sketch").alias("y")), "b")
-    apart = F.aggregate(F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, k: total + k)
-    # |A xor B| = |A| + |B| - 2 |A and B|, so linked sets differ in at most this share of their sizes' sum.
-    pairs = space.keep(sketched.where(apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"), "pairs")
-
-    stars = component_roots(long.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")), space, "clusters")
-    crowd = long.select("node", "n_shingles").distinct().join(stars, "node", "left").select(
-        F.coalesce("root", "node").alias("cluster"), "node", "n_shingles")
+    # Equal lists (a group of copies shares many shingles) are compared once.
+    lists = space.keep(lists.selectExpr("node", "n_shingles", "count(1) over (partition by key) as length",
+                                        "bit_xor(xxhash64(node)) over (partition by key) as list").where("length > 1")
+                       .dropDuplicates(["list", "node"]), "lists")
+    sketches = signed.where("size(keys) > 0").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    possible = space.keep(_possible_links(lists, sketches, percent), "possible-links")
+    pairs, crowded = possible.where("not crowded").select("a", "b"), possible.where("crowded").select("a", "b")
+
+    stars = component_roots(crowded, space, "clusters")
+    crowd = stars.union(stars.select("root", "root").distinct()).toDF("node", "cluster").join(
+        signed.groupBy("node").agg(F.first("n_shingles").alias("n_shingles")), "node")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowd.select("node")).distinct()
     firsts = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(involved, "node", "left_semi")

@@ -92,3 +92,23 @@ def test_groups_do_not_depend_on_the_type_of_ids(spark):
     for ids in ("int", "long", "short"):
         found = near_duplicate_groups(frame.withColumn("doc_id", F.col("doc_id").cast(ids)), width=3, percent=90).collect()
         assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3}
+
+
+def test_strangers_in_long_lists_form_no_cluster(spark, monkeypatch):
+    """Texts put together from a few made-up sentences share long lists, but only edits of the same text may link."""
+    rng, compared = random.Random(5), []
+    sentences = [" ".join(f"s{i}w{k}" for k in range(12)) for i in range(40)]
+    texts = [" ".join(rng.sample(sentences, 8)) for _ in range(250)]
+    texts += [f"{texts[0]} end{i}" for i in range(20)]
+    rows = [(i, text, None, "s", 1, 7, "k") for i, text in enumerate(texts)]
+    block_links = near_duplicates._block_links
+
+    def spy(members, *args):
+        compared.extend(members.collect())
+        return block_links(members, *args)
+
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", 6)
+    monkeypatch.setattr(near_duplicates, "_block_links", spy)
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), 3, 80)
+    assert sorted(map(tuple, found.collect())) == brute(rows, 3, 80)
+    assert len(compared) == 21
