@@ -78,27 +78,38 @@ def _sketches(values: np.ndarray, bounds: np.ndarray, percent: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words)))
 
 
+def _repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """(values that occur more than once, how often each, number of distinct values); sorts in place, as copies would double a task's memory."""
+    values.sort()
+    # Whether a value equals the one before; a place more closes the last run.
+    same = np.zeros(len(values) + 1, bool)
+    np.equal(values[1:], values[:-1], out=same[1:-1])
+    first, last = np.flatnonzero(same[1:] & ~same[:-1]), np.flatnonzero(same[:-1] & ~same[1:])
+    return values[first], last - first + 1, len(values) - int(np.count_nonzero(same))
+
+
 def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The most frequent shingles with their counts, sorted by shingle, and the mean length of an inverted list."""
 
     def count(batches):
-        held, size, postings, lists = [], 0, 0, 0
+        held, size, postings, lists = np.empty(_COUNTED_AT_ONCE, np.uint64), 0, 0, 0
 
         def flush():
-            nonlocal held, size, postings, lists
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            postings, lists = postings + size, lists + len(found)
-            held, size, often = [], 0, times >= 2
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], names)
+            nonlocal size, postings, lists
+            found, times, distinct = _repeated(held[:size])
+            postings, lists, size = postings + size, lists + distinct, 0
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names)
 
         names = ["shingle", "times"]
         for batch in batches:
             for _, _, values, _ in _sets(batch.column(0), width):
-                held.append(values)
-                size += len(values)
-                if size >= _COUNTED_AT_ONCE:
+                if size and size + len(values) > len(held):
                     yield flush()
-        if held:
+                if len(values) > len(held):
+                    held = np.empty(len(values), np.uint64)
+                held[size:size + len(values)] = values
+                size += len(values)
+        if size:
             yield flush()
         yield pa.RecordBatch.from_arrays([pa.array([None, None], pa.int64()), pa.array([postings, -lists])], names)
 

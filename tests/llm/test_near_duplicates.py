@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +114,14 @@ def test_strangers_in_long_lists_form_no_cluster(spark, monkeypatch):
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), 3, 80)
     assert sorted(map(tuple, found.collect())) == brute(rows, 3, 80)
     assert len(compared) == 21
+
+
+def test_counting_shingles_needs_no_copies():
+    values = np.random.default_rng(3).integers(0, 1 << 22, 1 << 20).astype(np.uint64)
+    expected, times = np.unique(values, return_counts=True)
+    tracemalloc.start()
+    found, often, distinct = near_duplicates._repeated(values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == expected[times > 1].tolist() and often.tolist() == times[times > 1].tolist() and distinct == len(expected)
+    assert peak < values.nbytes
