@@ -26,39 +26,44 @@ DEPTH = 3
 AGREEMENT = 0.7
 
 
-def _masked(line: Column) -> Column:
-    """Lower case, with each field that holds a digit or an address as a wildcard."""
+def _masked(line: Column, min_tokens: int) -> Column:
+    """Lower case, with each field that holds a digit or an address as a wildcard if the line has ``min_tokens`` or more."""
     lower = F.lower(line)
-    return F.when(line.rlike("[0-9@]"), F.regexp_replace(lower, r"[^ 0-9@]*+[0-9@][^ ]*+", "<*>")).otherwise(lower)
+    return F.when((F.col("spaces") >= min_tokens - 1) & line.rlike("[0-9@]"), F.regexp_replace(lower, r"[^ 0-9@]*+[0-9@][^ ]*+", "<*>")).otherwise(lower)
 
 
-def _single_spaced(line: Column) -> Column:
-    """The line without white space at its ends and with one space for each run inside; most lines need no rewriting."""
-    line = F.btrim(line, F.lit(" \t\r\u000b\u000c"))
-    uneven = [F.contains(line, F.lit(gap)) for gap in ("  ", "\t", "\r", "\u000b", "\u000c")]
-    return F.when(reduce(or_, uneven), F.regexp_replace(line, r"\s+", " ")).otherwise(line)
+def _form() -> Column:
+    """The same for lines that are equal but for case and masked fields."""
+    return F.xxhash64("masked", "spaces")
 
 
-def _lines(docs: DataFrame, min_tokens: int, varied_tokens: int) -> DataFrame:
-    """(row, copy, line_no, form, leaf, masked) of all lines that are not blank.
+def _leaf(start: Column) -> Column:
+    """The leaf of a line by its masked leading tokens."""
+    return F.xxhash64("spaces", start)
 
-    ``form`` is the same for lines that are equal but for case and masked fields; nothing is masked in lines of fewer than ``min_tokens``
-    tokens. Only lines of ``varied_tokens`` or more have a leaf.
-    """
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """(row, copy, line_no, line, spaces) of all lines that are not blank, with one space between tokens."""
     lines = docs.select("row", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", _single_spaced(F.col("line"))).where("line <> ''").withColumn(
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\u000b\u000c"))).where("line <> ''")
+    uneven = reduce(or_, [F.contains("line", F.lit(gap)) for gap in ("  ", "\t", "\r", "\u000b", "\u000c")])
+    # Most lines need no rewriting. Filters do not pass an explode, so later ones use the finished line and do not work it out again.
+    even = F.when(uneven, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))
+    return lines.select("row", "copy", "line_no", F.explode(F.array(even)).alias("line")).withColumn(
         "spaces", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))))
-    lines = lines.withColumn("masked", F.when(F.col("spaces") < min_tokens - 1, F.lower("line")).otherwise(_masked(F.col("line"))))
-    return lines.select("row", "copy", "line_no", F.xxhash64("masked", "spaces").alias("form"), F.when(
-        F.col("spaces") >= varied_tokens - 1, F.xxhash64("spaces", F.substring_index("masked", " ", DEPTH))).alias("leaf"), "masked")
 
 
 def _templates(docs: DataFrame, lines: DataFrame, space: Workspace, min_tokens: int, varied_documents: int, varied_tokens: int) -> DataFrame:
     """(form, template) of the forms whose wording enough different lines of their leaf share."""
     leaves = lines.where("leaf is not null").select("leaf", "form").distinct().groupBy("leaf").agg(F.count("*").alias("forms")).where(
         F.col("forms") >= varied_documents).select("leaf")
-    # Texts are read again for the lines of crowded leaves only; each form is then looked at once.
-    forms = _lines(docs, min_tokens, varied_tokens).join(space.keep(leaves, "leaves"), "leaf").groupBy("leaf", "form", "masked").agg(F.lit(1))
+    # Texts are read again for the lines of crowded leaves only; each form is then looked at once. Leading tokens show the leaf,
+    # so other lines are never masked as a whole.
+    start = _masked(F.substring_index("line", " ", DEPTH), min_tokens)
+    crowded = _lines(docs).where(F.col("spaces") >= varied_tokens - 1).select("line", "spaces", _leaf(start).alias("leaf")).join(
+        space.keep(leaves, "leaves"), "leaf")
+    forms = crowded.select("leaf", "spaces", _masked(F.col("line"), min_tokens).alias("masked")).select(
+        "leaf", _form().alias("form"), "masked").groupBy("leaf", "form", "masked").agg(F.lit(1))
     tokens = space.keep(forms.select("leaf", "form", F.posexplode(F.split("masked", " ")).alias("place", "token")).select(
         "form", F.xxhash64("leaf", "place", "token").alias("word")), "tokens")
     wording = tokens.groupBy("word").agg(F.count("*").alias("lines")).where(F.col("lines") >= varied_documents)
@@ -70,7 +75,9 @@ def _templates(docs: DataFrame, lines: DataFrame, space: Workspace, min_tokens:
 def recurring_lines(docs: DataFrame, min_documents: int, min_tokens: int, varied_documents: int, varied_tokens: int) -> DataFrame:
     """(row, dropped): numbers of the lines to drop from each row of (row, text)."""
     space = Workspace(docs.sparkSession, "line-templates")
-    lines = space.keep(_lines(docs, min_tokens, varied_tokens).drop("masked"), "lines")
+    leaf = F.when(F.col("spaces") >= varied_tokens - 1, _leaf(F.substring_index("masked", " ", DEPTH)))
+    lines = space.keep(_lines(docs).withColumn("masked", _masked(F.col("line"), min_tokens)).select(
+        "row", "copy", "line_no", _form().alias("form"), leaf.alias("leaf")), "lines")
     # One row for each form and text is enough to tell how often it recurs and who has it first.
     forms = lines.groupBy("form", "copy").agg(F.min("row").alias("row"))
     equal = forms.groupBy("form").agg(F.count("*").alias("texts"), F.min("row").alias("first")).where(F.col("texts") >= min_documents)

@@ -96,3 +96,10 @@ def test_equals_plain_comparison(spark):
                        for _ in range(rng.randrange(1, 7))) for _ in range(120)]
     texts += texts[:5] + ["one " * 100_000 + "\nthe the the"]
     assert kept_texts(spark, texts, varied_documents=4, varied_tokens=5) == plain(texts, 2, 4, 5)
+
+
+def test_filters_use_finished_lines(spark):
+    docs = spark.createDataFrame([(1, "one  line of\ttext")], "row long, text string")
+    plan = line_templates._lines(docs).where("spaces >= 3")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [step for step in plan.splitlines() if "Filter" in step]
+    assert filters and not any("regexp_replace" in step for step in filters)
