@@ -56,6 +56,18 @@ def clean_trace(raw: DataFrame, origin: _dt.datetime = TRACE_ORIGIN) -> DataFram
                           "time_stamp", *VALUE_COLUMNS, "hour")
 
 
+def distinct_samples(raw: DataFrame) -> DataFrame:
+    """``seq``, machine_id, time_stamp and ``hour`` of the rows of ``clean_trace``, for what needs no values.
+
+    Values only tell copies from other samples of the same machine and second, so a hash of them is shuffled in their place. NaN stands
+    for null, as both are the same here and a hash skips nulls.
+    """
+    values = [F.coalesce(c, F.lit(float("nan"))) if c in TRACE_DOUBLE_COLUMNS else F.struct(F.isnull(c), F.col(c)) for c in VALUE_COLUMNS]
+    keys = raw.select("seq", "machine_id", "time_stamp", _hour(), F.xxhash64(*values).alias("values"))
+    return keys.repartition(task_count(raw), "machine_id", "hour").groupBy("machine_id", "hour", "time_stamp", "values").agg(
+        F.min("seq").alias("seq")).drop("values")
+
+
 def ordered_positions(trace: DataFrame, tail: int | None = None) -> DataFrame:
     """Rows with ``pos`` (0-based, by time_stamp then seq, per machine) and ``n`` (rows kept).
 

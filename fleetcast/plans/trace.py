@@ -53,7 +53,7 @@ def trace_tail(spark: SparkSession, data_dir: str, n: int = tr.TAIL_ROWS) -> Dat
 
 def trace_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic one-minute time axis per machine, ending at the default as-of time."""
-    return tr.time_axis(_trace_by_hour(spark, data_dir))
+    return tr.time_axis(tr.distinct_samples(read_machine_usage(spark, data_dir)))
 
 
 def trace_net_mean(spark: SparkSession, data_dir: str) -> DataFrame:

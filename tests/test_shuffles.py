@@ -83,3 +83,18 @@ def test_metrics_are_set_side_by_side_after_the_shuffle(spark):
         rows, "provider string, metric string, host_id string, timestamp timestamp_ntz, value double"))
     assert not _groups_before_shuffle(found)
     assert [(r.metric_a, r.metric_b, r.n_common, round(r.correlation, 9)) for r in found.collect()] == [("cpu", "memory", 4, -1.0)]
+
+
+def test_a_time_axis_needs_no_values_in_its_shuffle(spark):
+    nan = float("nan")
+    values = [(1.0, 2.0, None, 3, 4.0, None, 5.0), (1.0, None, 2.0, 3, 4.0, None, 5.0), (1.0, None, 2.0, None, 4.0, nan, 5.0),
+              (0.0, 2.0, 3.0, 0, 4.0, 4.0, 5.0), (-0.0, 2.0, 3.0, 0, 4.0, 4.0, 5.0), (0.0, 2.0, 3.0, None, 4.0, 4.0, 5.0),
+              (None,) * 7, (nan, None, None, None, None, None, nan)]
+    rows = [(i, machine, second, *v) for i, (machine, second, v) in enumerate((m, s, v) for m in "ab" for s in (5, 7200) for v in values + values[:3])]
+    raw = spark.createDataFrame(rows, TRACE_SCHEMA)
+    found = tr.distinct_samples(raw)
+    keys = ["seq", "machine_id", "time_stamp", "hour"]
+    assert sorted(found.select(keys).collect()) == sorted(tr.clean_trace(raw).select(keys).collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = next(i for i, step in enumerate(plan) if "Repartition" in step)
+    assert "xxhash64" in plan[dealt + 1] and found.count() == 4 * 6
